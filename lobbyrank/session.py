@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lobbyrank",
-                  **conf: str) -> SparkSession:
+                  driver_memory: str = "8g", **conf: str) -> SparkSession:
     """A session with adaptive execution on and the web UI off.  On a cluster, pass the master
     and a shared ``spark.checkpoint.dir`` through ``conf`` or the submit command instead."""
     builder = (
@@ -22,6 +21,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in conf.items():
@@ -122,6 +122,3 @@ def delete_path(spark: SparkSession, path: str) -> None:
     if fs.exists(jpath):
         fs.delete(jpath, True)
 
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
