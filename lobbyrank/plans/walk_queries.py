@@ -11,8 +11,8 @@ from lobbyrank.operators.features import check_priorities
 from lobbyrank.operators.graph import CLASS, PLAYER
 from lobbyrank.operators.queue import best_candidate, candidate_scores
 from lobbyrank.operators.ranking import (
+    answer_requests,
     class_members,
-    multi_target_top,
     rank_all,
     seed_top_candidates,
     top_matches,
@@ -110,18 +110,6 @@ def multi_target_matches(spark: SparkSession, folder: str) -> DataFrame:
     return answer_requests(graph, _requests(spark, folder, graph))
 
 
-def answer_requests(graph: QueueGraph, requests: DataFrame) -> DataFrame:
-    """(request_id, rank, priority, score) for (request_id, seed, target, k) requests."""
-    n = graph.size()
-    k_max = requests.agg(F.max("k")).collect()[0][0]
-    if k_max is None:
-        return requests.sparkSession.createDataFrame(
-            [], "request_id long, rank int, priority long, score double")
-    seeds = requests.select("seed").distinct().withColumn("cls", F.col("seed"))
-    scores = graph.walk(seeds)
-    return multi_target_top(graph, scores, requests, n, int(k_max))
-
-
 def all_best_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry's best match by a walk restarting at that entry.
 
