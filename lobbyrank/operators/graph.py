@@ -30,11 +30,12 @@ def _membership_struct(config: MatchConfig, weight_scale: float = 1.0):
     ])
 
 
-def bucket_membership(buckets: DataFrame, config: MatchConfig) -> DataFrame:
-    """One row per entry and attribute: (priority, kind, bucket, weight).  Each row stands for
-    the two directed edges player -> bucket and bucket -> player."""
+def bucket_membership(buckets: DataFrame, config: MatchConfig,
+                      carry: list[str] | None = None) -> DataFrame:
+    """One row per entry and attribute: (priority, kind, bucket, weight), plus any ``carry``
+    columns.  Each row stands for the two directed edges player -> bucket and bucket -> player."""
     return buckets.select(
-        "priority", F.inline(_membership_struct(config))
+        "priority", *(carry or []), F.inline(_membership_struct(config))
     )
 
 
