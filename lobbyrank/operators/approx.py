@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyrank.operators.graph import CLASS
-from lobbyrank.operators.walk import QueueGraph
+from lobbyrank.operators.walk import RESTART, QueueGraph
 
 
 def distinct_accounts_per_bucket(membership_with_accounts: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -52,16 +52,15 @@ def pruned_walk(graph: QueueGraph, seeds: DataFrame, budget: float,
     ``budget / (steps * nodes)`` dropped after every step (a class row's mass is its score times
     its size).  Returns (seed, kind, key, score) like the exact walk."""
     steps = graph.config.iterations if steps is None else int(steps)
-    restart = 1.0 - float(graph.config.beta)
-    nodes = graph.classes.count() + graph.edges.where(F.col("kind") != CLASS).select(
-        "kind", "key").distinct().count()
+    nodes = graph.classes.count() + graph.edges.where(
+        (F.col("kind") != CLASS) & (F.col("kind") != RESTART)).select("kind", "key").distinct().count()
     floor = float(budget) / (steps * max(nodes, 1))
     sizes = graph.classes.select(F.lit(CLASS).alias("kind"), F.col("cls").alias("key"),
                                  F.col("players").alias("_size"))
-    injection = graph.seed_buckets(seeds)
-    state = injection.select("seed", "kind", "key", F.col("base").alias("score"))
-    for k in range(2, steps + 1):
-        state = graph.step(state, injection, restart)
+    state = graph.start(seeds)
+    for _ in range(2, steps + 1):
+        state = graph.step(state)
         mass = F.col("score") * F.coalesce(F.col("_size"), F.lit(1))
-        state = state.join(sizes, ["kind", "key"], "left").where(mass >= F.lit(floor)).drop("_size")
-    return state
+        state = state.join(graph.small(sizes), ["kind", "key"], "left").where(
+            (mass >= F.lit(floor)) | (F.col("kind") == RESTART)).drop("_size")
+    return state.where(F.col("kind") != RESTART)

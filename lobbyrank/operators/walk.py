@@ -39,6 +39,10 @@ from lobbyrank.operators.graph import (
 )
 from lobbyrank.session import cut_lineage
 
+RESTART = "restart"
+# Largest compressed edge table (rows) that is broadcast to every task; about 40 bytes a row.
+EDGE_BROADCAST_ROWS = 2_000_000
+
 
 @dataclass
 class QueueGraph:
@@ -63,14 +67,29 @@ class QueueGraph:
                      entries: DataFrame) -> "QueueGraph":
         """A graph over a given class table, for example one whose counts were reduced by the
         entries that earlier rounds removed."""
+        beta = float(config.beta)
+        cm = class_membership(classes, config)
+        restart_edges = cm.select(
+            F.lit(RESTART).alias("kind"), F.col("cls").alias("key"),
+            F.col("kind").alias("dst_kind"), F.col("bucket").alias("dst_key"),
+            (F.lit(beta) * F.col("weight")).alias("weight"),
+        ).unionByName(classes.select(
+            F.lit(RESTART).alias("kind"), F.col("cls").alias("key"),
+            F.lit(RESTART).alias("dst_kind"), F.col("cls").alias("dst_key"),
+            F.lit(1.0).alias("weight"),
+        ))
         edges = (
             class_edges(classes, config)
             .withColumnRenamed("src_kind", "kind")
             .withColumnRenamed("src_key", "key")
+            .unionByName(restart_edges)
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        edges.count()
-        return cls(config, buckets, classes, entries, edges)
+        graph = cls(config, buckets, classes, entries, edges)
+        graph.edge_rows = edges.count()
+        return graph
+
+    edge_rows: int = 0
 
     def size(self) -> int:
         """N, the number of entries (a sum over the class table)."""
@@ -86,17 +105,35 @@ class QueueGraph:
             (F.lit(float(self.config.beta)) * F.col("weight")).alias("base"),
         )
 
-    def step(self, state: DataFrame, injection: DataFrame, restart: float) -> DataFrame:
-        """One step: push every state row along the compressed edges, add the restart mass
-        entering at the seeds' buckets, and sum per (seed, node)."""
-        moved = state.join(self.edges, ["kind", "key"]).select(
+    def start(self, seeds: DataFrame) -> DataFrame:
+        """The state after step 1: ``beta * w(b)`` on the target's buckets, and the restart node
+        of each seed holding the ``1 - beta`` that every later step sends to the target.  The
+        state is hash-partitioned by seed once; every later step keeps that partitioning."""
+        restart = 1.0 - float(self.config.beta)
+        spark = seeds.sparkSession
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        first = self.seed_buckets(seeds).select(
+            "seed", "kind", "key", F.col("base").alias("score"))
+        restart_rows = seeds.select("seed", F.lit(RESTART).alias("kind"), F.col("cls").alias("key"),
+                                    F.lit(restart).alias("score"))
+        return first.unionByName(restart_rows).repartition(parts, "seed")
+
+    def small(self, table: DataFrame) -> DataFrame:
+        """A class-level table (at most as many rows as the edge table), broadcast when the
+        counted edge table is within the limit; beyond it the join shuffles instead."""
+        if self.edge_rows <= EDGE_BROADCAST_ROWS:
+            return F.broadcast(table)
+        return table
+
+    def step(self, state: DataFrame) -> DataFrame:
+        """One step: push every state row along the compressed edges (the restart node's edges
+        put the restart mass on the target's buckets and carry it on) and sum per (seed, node).
+        With the edges broadcast, the join and the sum run inside the seed partitions."""
+        moved = state.join(self.small(self.edges), ["kind", "key"]).select(
             "seed", F.col("dst_kind").alias("kind"), F.col("dst_key").alias("key"),
             (F.col("score") * F.col("weight")).alias("score"),
         )
-        entering = injection.select("seed", "kind", "key",
-                                    (F.col("base") * F.lit(float(restart))).alias("score"))
-        return moved.unionByName(entering).groupBy("seed", "kind", "key").agg(
-            F.sum("score").alias("score"))
+        return moved.groupBy("seed", "kind", "key").agg(F.sum("score").alias("score"))
 
     def walk(self, seeds: DataFrame, steps: int | None = None, trace: bool = False,
              checkpoint_every: int = 0) -> DataFrame:
@@ -105,24 +142,22 @@ class QueueGraph:
         ``sig``, key = class id) hold the score of each member that is not the target; the
         target scores ``1 - beta`` more.  Only reached nodes have rows."""
         steps = self.config.iterations if steps is None else int(steps)
-        restart = 1.0 - float(self.config.beta)
-        injection = self.seed_buckets(seeds).persist(StorageLevel.MEMORY_AND_DISK)
-        injection.count()
-        state = injection.select("seed", "kind", "key", F.col("base").alias("score"))
+        state = self.start(seeds)
         traced = []
         for k in range(1, steps + 1):
             if k > 1:
-                state = self.step(state, injection, restart)
+                state = self.step(state)
             if trace or (checkpoint_every and k % checkpoint_every == 0 and k < steps):
                 state = cut_lineage(state)
             if trace:
-                traced.append(state.select(F.lit(k).alias("step"), "*"))
+                traced.append(state.where(F.col("kind") != RESTART).select(
+                    F.lit(k).alias("step"), "*"))
         if trace:
             out = traced[0]
             for t in traced[1:]:
                 out = out.unionByName(t)
             return out
-        return state
+        return state.where(F.col("kind") != RESTART)
 
     def head_seed(self, priority: int = 0) -> DataFrame:
         """(seed, cls) for a walk restarting at the entry with ``priority``; the seed id is the
@@ -194,16 +229,14 @@ def converged_walk(graph: QueueGraph, seeds: DataFrame, tolerance: float = 1e-10
     any node falls below ``tolerance`` the remaining relative error is a small multiple of it.
     Returns (seed, kind, key, score) like :meth:`QueueGraph.walk`.
     """
-    restart = 1.0 - float(graph.config.beta)
-    injection = cut_lineage(graph.seed_buckets(seeds))
-    state = injection.select("seed", "kind", "key", F.col("base").alias("score"))
+    state = graph.start(seeds)
     k = 1
     while k < max_steps:
         for _ in range(block - 1):
-            state = graph.step(state, injection, restart)
+            state = graph.step(state)
             k += 1
         previous = cut_lineage(state)
-        state = cut_lineage(graph.step(previous, injection, restart))
+        state = cut_lineage(graph.step(previous))
         k += 1
         change = (
             state.alias("n").join(previous.alias("o"), ["seed", "kind", "key"], "full")
@@ -215,4 +248,4 @@ def converged_walk(graph: QueueGraph, seeds: DataFrame, tolerance: float = 1e-10
         )
         if change is not None and change < tolerance:
             break
-    return state
+    return state.where(F.col("kind") != RESTART)
