@@ -9,12 +9,13 @@ from lobbyrank.config import MatchConfig
 from lobbyrank.functions.columns import feature_value, nearest_bucket
 
 
-def project_features(queue: DataFrame, config: MatchConfig) -> DataFrame:
-    """One row per queue entry: ``priority`` and one double per attribute, named by its kind.
-    Missing values read as 0 where the attribute has a missing token; any other non-numeric
-    text fails the job.  Values are neither rounded nor clipped."""
+def project_features(queue: DataFrame, config: MatchConfig,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per queue entry: ``priority``, any ``carry`` columns, and one double per
+    attribute, named by its kind.  Missing values read as 0 where the attribute has a missing
+    token; any other non-numeric text fails the job.  Values are neither rounded nor clipped."""
     return queue.select(
-        F.col("priority").cast("bigint").alias("priority"),
+        F.col("priority").cast("bigint").alias("priority"), *carry,
         *[
             feature_value(F.col(a.column), a.column, a.missing_token).alias(a.kind)
             for a in config.attributes
@@ -40,9 +41,10 @@ def bucketize(features: DataFrame, config: MatchConfig, keep_values: bool = Fals
     return features.select(*kept, *buckets)
 
 
-def queue_buckets(queue: DataFrame, config: MatchConfig, keep_values: bool = False) -> DataFrame:
+def queue_buckets(queue: DataFrame, config: MatchConfig, keep_values: bool = False,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """Features and buckets of every entry in one narrow projection."""
-    return bucketize(project_features(queue, config), config, keep_values=keep_values)
+    return bucketize(project_features(queue, config, carry), config, keep_values=keep_values)
 
 
 def check_priorities(queue: DataFrame, head: int | None = 0) -> None:

@@ -64,12 +64,6 @@ def bucket_degrees(classes: DataFrame, config: MatchConfig) -> DataFrame:
     )
 
 
-def entry_classes(buckets: DataFrame, classes: DataFrame, config: MatchConfig) -> DataFrame:
-    """(priority, cls, <kind>_bucket...): every entry with the id of its signature class."""
-    cols = config.bucket_columns()
-    return buckets.join(classes.select("cls", *cols), cols)
-
-
 def class_edges(classes: DataFrame, config: MatchConfig) -> DataFrame:
     """The compressed walk graph (src_kind, src_key, dst_kind, dst_key, weight).
 

@@ -34,7 +34,6 @@ from lobbyrank.operators.graph import (
     PLAYER,
     class_edges,
     class_membership,
-    entry_classes,
     signature_classes,
 )
 from lobbyrank.session import cut_lineage
@@ -59,8 +58,16 @@ class QueueGraph:
     def build(cls, queue: DataFrame, config: MatchConfig) -> "QueueGraph":
         buckets = queue_buckets(queue, config)
         classes = signature_classes(buckets, config).persist(StorageLevel.MEMORY_AND_DISK)
-        entries = entry_classes(buckets, classes, config).select("priority", "cls")
-        return cls.from_classes(config, buckets, classes, entries)
+        graph = cls.from_classes(config, buckets, classes, None)
+        graph.entries = graph.classes_of(buckets)
+        return graph
+
+    def classes_of(self, buckets: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+        """(priority, cls, carry...) for entries given with their buckets.  The class table is
+        broadcast when small, so a class holding a third of the queue is never one task's."""
+        cols = self.config.bucket_columns()
+        return buckets.join(self.small(self.classes.select("cls", *cols)), cols).select(
+            "priority", "cls", *carry)
 
     @classmethod
     def from_classes(cls, config: MatchConfig, buckets: DataFrame, classes: DataFrame,
@@ -172,8 +179,8 @@ class QueueGraph:
         cs = class_scores.where(F.col("kind") == F.lit(CLASS)).select(
             "seed", F.col("key").alias("cls"), "score")
         return (
-            self.entries.join(cs, "cls")
-            .join(targets.withColumnRenamed("priority", "target"), "seed")
+            self.entries.join(self.small(cs), "cls")
+            .join(self.small(targets.withColumnRenamed("priority", "target")), "seed")
             .where(F.col("priority") != F.col("target"))
             .select("seed", "priority", "score")
         )
@@ -185,7 +192,7 @@ class QueueGraph:
         buckets = class_scores.where(F.col("kind") != F.lit(CLASS)).select("kind", "key", "score")
         cs = class_scores.where(F.col("kind") == F.lit(CLASS)).select(
             F.col("key").alias("cls"), "score")
-        players = self.entries.join(cs, "cls", "left").select(
+        players = self.entries.join(self.small(cs), "cls", "left").select(
             F.lit(PLAYER).alias("kind"), F.col("priority").alias("key"),
             (F.coalesce(F.col("score"), F.lit(0.0))
              + F.when(F.col("priority") == F.lit(int(target)), F.lit(restart)).otherwise(0.0))

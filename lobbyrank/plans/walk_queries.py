@@ -125,14 +125,18 @@ def all_best_matches(spark: SparkSession, folder: str) -> DataFrame:
     cand = seed_top_candidates(graph, scores, n, 1, members=class_members(graph, 2))
     w = Window.partitionBy("seed").orderBy(F.desc("_key"), F.asc("priority"))
     top2 = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2)
-    pick = Window.partitionBy("priority").orderBy("_r")
+    # one row per class: its best and second-best candidate
+    pairs = top2.groupBy(F.col("seed").alias("cls")).agg(
+        F.min_by(F.struct("priority", "score"), "_r").alias("first"),
+        F.max_by(F.struct("priority", "score"), "_r").alias("second"),
+        F.count(F.lit(1)).alias("_n"))
+    own = F.col("first.priority") == F.col("priority")
+    pick = F.when(~own, F.col("first")).when(F.col("_n") > 1, F.col("second"))
     return (
-        graph.entries.join(
-            top2.select(F.col("seed").alias("cls"), F.col("priority").alias("match_priority"),
-                        "score", "_r"), "cls")
-        .where(F.col("match_priority") != F.col("priority"))
-        .withColumn("_pick", F.row_number().over(pick))
-        .where(F.col("_pick") == 1)
-        .select("priority", "match_priority", "score")
+        graph.entries.join(graph.small(pairs), "cls")
+        .select("priority", pick.alias("m"))
+        .where(F.col("m").isNotNull())
+        .select("priority", F.col("m.priority").alias("match_priority"),
+                F.col("m.score").alias("score"))
     )
 
