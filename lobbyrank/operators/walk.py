@@ -227,32 +227,51 @@ def explicit_walk(matrix: DataFrame, target_node: str, steps: int = 10,
     return vector.select("node", "score")
 
 
-def converged_walk(graph: QueueGraph, seeds: DataFrame, tolerance: float = 1e-10,
-                   block: int = 10, max_steps: int = 1000) -> DataFrame:
+def converged_walk(graph: QueueGraph, seeds: DataFrame, tolerance: float = 1e-8,
+                   block: int = 10, max_steps: int = 2000) -> DataFrame:
     """The stationary scores ``s = P s + (1 - beta) e_t`` by power iteration on the class graph.
 
-    Steps run in blocks; after each block the state is checkpointed and compared with the step
-    before it.  The walk contracts by ``beta`` per step, so once the largest relative change of
-    any node falls below ``tolerance`` the remaining relative error is a small multiple of it.
-    Returns (seed, kind, key, score) like :meth:`QueueGraph.walk`.
+    On the bipartite player-bucket graph the slowest error of the iteration alternates in sign
+    and shrinks by ``beta`` per step: it is the eigenvector of eigenvalue ``-beta`` (players
+    against buckets), while the ``+beta`` direction carries no error because total mass is
+    exact.  ``(s_k + beta * s_(k-1)) / (1 + beta)`` cancels that component exactly, leaving only
+    faster-decaying ones.  Steps run in blocks; after each block the state is checkpointed, the
+    combination is formed, and the run stops when it changes by less than ``tolerance``
+    (relative, per node) from the previous block's.  The remaining error then shrinks by at least
+    ``beta ** block`` per block, so it is below ``tolerance * beta ** block / (1 - beta ** block)``
+    (about an eighth of the tolerance for blocks of 10).  Returns (seed, kind, key, score).
     """
+    beta = float(graph.config.beta)
     state = graph.start(seeds)
     k = 1
+    estimate = None
     while k < max_steps:
         for _ in range(block - 1):
             state = graph.step(state)
             k += 1
-        previous = cut_lineage(state)
-        state = cut_lineage(graph.step(previous))
+        before = cut_lineage(state)
+        state = cut_lineage(graph.step(before))
         k += 1
-        change = (
-            state.alias("n").join(previous.alias("o"), ["seed", "kind", "key"], "full")
-            .select((F.abs(F.coalesce(F.col("n.score"), F.lit(0.0))
-                           - F.coalesce(F.col("o.score"), F.lit(0.0)))
-                     / F.greatest(F.abs(F.coalesce(F.col("n.score"), F.lit(0.0))),
-                                  F.lit(1e-300))).alias("rel"))
-            .agg(F.max("rel")).collect()[0][0]
-        )
-        if change is not None and change < tolerance:
-            break
-    return state.where(F.col("kind") != RESTART)
+        now = _combine(state, before, 1.0 / (1.0 + beta), beta / (1.0 + beta))
+        now = cut_lineage(now)
+        if estimate is not None and _largest_change(now, estimate) < tolerance:
+            return now.where(F.col("kind") != RESTART)
+        estimate = now
+    return estimate.where(F.col("kind") != RESTART)
+
+
+def _combine(a: DataFrame, b: DataFrame, wa: float, wb: float) -> DataFrame:
+    """``wa * a + wb * b`` per (seed, kind, key); a missing row counts as 0."""
+    return a.alias("a").join(b.alias("b"), ["seed", "kind", "key"], "full").select(
+        "seed", "kind", "key",
+        (F.lit(wa) * F.coalesce(F.col("a.score"), F.lit(0.0))
+         + F.lit(wb) * F.coalesce(F.col("b.score"), F.lit(0.0))).alias("score"))
+
+
+def _largest_change(a: DataFrame, b: DataFrame) -> float:
+    """The largest relative difference of any node between two states (one number)."""
+    diff = a.alias("a").join(b.alias("b"), ["seed", "kind", "key"], "full").select(
+        (F.abs(F.coalesce(F.col("a.score"), F.lit(0.0)) - F.coalesce(F.col("b.score"), F.lit(0.0)))
+         / F.greatest(F.abs(F.coalesce(F.col("a.score"), F.lit(0.0))), F.lit(1e-300))).alias("r"))
+    value = diff.agg(F.max("r")).collect()[0][0]
+    return float("inf") if value is None else float(value)
