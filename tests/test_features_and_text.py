@@ -82,3 +82,29 @@ def test_line_classes(spark):
     assert got[("b", 1)] == "repeat"
     entries = queue_from_lines(classify_queue_lines(df))
     assert all(len(r) == len(RECORD_FIELDS) + 1 for r in entries.collect())
+
+
+def test_raw_upload_files(spark):
+    from lobbyrank.operators.prepare import number_records
+    from lobbyrank.sources.raw import read_raw_player_files
+    folder = tempfile.mkdtemp(prefix="lobbyrank-raw-")
+    header = ",".join(RECORD_FIELDS)
+    # made-up upload files: a header, records with the quoted missing token, a blank line
+    rec = lambda gid, hrs: ",".join([gid, "5", "20", "10", hrs] + ["0"] * 8 + ["40.5"] + ["0"] * 6)
+    with open(os.path.join(folder, "b.csv"), "w") as fh:
+        fh.write("\n".join([header, rec("7", "100"), "", rec("8", '"?"')]) + "\n")
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("\n".join([header, rec("5", "0")]) + "\n")
+    raw = read_raw_player_files(spark, folder)
+    got = sorted((os.path.basename(r.source_file), r.line_no, r.game_id, r.total_hours)
+                 for r in raw.collect())
+    assert got == [("a.csv", 2, "5", "0"), ("b.csv", 2, "7", "100"), ("b.csv", 3, None, None),
+                   ("b.csv", 4, "8", '"?"')]
+    numbered = sorted((r.game_id, r.priority) for r in number_records(raw).collect())
+    assert numbered == [("5", 0), ("7", 1), ("8", 2)]
+
+
+def test_impute_missing(spark):
+    from lobbyrank.operators.features import impute_missing
+    df = spark.createDataFrame([("1.5",), ('"?"',), (None,)], "h string")
+    assert [r.h for r in impute_missing(df, "h", '"?"').collect()] == [1.5, 0.0, 0.0]
