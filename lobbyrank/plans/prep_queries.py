@@ -11,6 +11,7 @@ from lobbyrank.operators import profiling
 from lobbyrank.operators.numbering import dense_number
 from lobbyrank.operators.prepare import number_records, replicate_block
 from lobbyrank.plans.tables import player_queue, table
+from lobbyrank.session import work_dir
 from lobbyrank.sources.text import write_queue_text
 
 COPIES = 2000
@@ -26,14 +27,13 @@ def number_players(spark: SparkSession, folder: str) -> DataFrame:
 def prepare_queue(spark: SparkSession, folder: str, copies: int = COPIES, block: int = BLOCK,
                   out_path: str | None = None) -> DataFrame:
     """Uploaded rows turned into the matchmaking queue: headers and blanks dropped, records
-    numbered in file order, the first block repeated in whole copies; written as queue text
-    when ``out_path`` is given."""
+    numbered in file order, the first block repeated in whole copies; also written as queue
+    text to ``out_path`` (a fresh folder under the checkpoint folder by default)."""
     numbered = number_records(table(spark, folder, "raw_players"), name="_j")
     queue = replicate_block(numbered, copies, block, position="_j").select(
         F.col("_j").alias("priority"), "source_file",
         F.col("line_no").alias("source_line_no"), *RECORD_FIELDS)
-    if out_path is not None:
-        write_queue_text(queue, out_path)
+    write_queue_text(queue, out_path or work_dir(spark, "prepared-queue"))
     return queue
 
 
