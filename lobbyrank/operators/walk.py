@@ -71,9 +71,10 @@ class QueueGraph:
 
     @classmethod
     def from_classes(cls, config: MatchConfig, buckets: DataFrame, classes: DataFrame,
-                     entries: DataFrame) -> "QueueGraph":
+                     entries: DataFrame, edge_rows: int | None = None) -> "QueueGraph":
         """A graph over a given class table, for example one whose counts were reduced by the
-        entries that earlier rounds removed."""
+        entries that earlier rounds removed.  ``edge_rows`` is a known upper bound of the edge
+        count (removals only shrink the graph); without it the edges are counted."""
         beta = float(config.beta)
         cm = class_membership(classes, config)
         restart_edges = cm.select(
@@ -93,7 +94,7 @@ class QueueGraph:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         graph = cls(config, buckets, classes, entries, edges)
-        graph.edge_rows = edges.count()
+        graph.edge_rows = edges.count() if edge_rows is None else int(edge_rows)
         return graph
 
     edge_rows: int = 0
