@@ -19,20 +19,16 @@ _PID = "__pid"
 _MID = "__mid"
 
 
-def _partitions_for(df: DataFrame, partitions: int | None) -> int:
-    if partitions is not None:
-        return max(1, int(partitions))
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def dense_number(df: DataFrame, order: list[Column | str], name: str,
                  partitions: int | None = None) -> DataFrame:
     """Add column ``name`` (bigint) numbering the rows 0..n-1 in ``order``.  The order should be
-    total (unique keys) for the numbers to be reproducible."""
+    total (unique keys) for the numbers to be reproducible.  Without ``partitions`` adaptive
+    execution sizes the range partitions (merging neighbours keeps the order)."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = _partitions_for(df, partitions)
+    ranged_input = (df.repartitionByRange(int(partitions), *order_cols) if partitions
+                    else df.repartitionByRange(*order_cols))
     ranged = cut_lineage(
-        df.repartitionByRange(n, *order_cols)
+        ranged_input
         .sortWithinPartitions(*order_cols)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())

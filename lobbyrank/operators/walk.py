@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +45,8 @@ EDGE_BROADCAST_ROWS = 2_000_000
 @dataclass
 class QueueGraph:
     """The walk's view of one queue: entries with their class, the classes and the compressed
-    edges.  Classes and edges are small and reused by every step, so they are persisted."""
+    edges.  Classes and edges are small and reused by every step, so they are checkpointed once
+    (which also keeps them in few partitions)."""
 
     config: MatchConfig
     buckets: DataFrame  # priority, <kind>_bucket...
@@ -57,7 +57,7 @@ class QueueGraph:
     @classmethod
     def build(cls, queue: DataFrame, config: MatchConfig) -> "QueueGraph":
         buckets = queue_buckets(queue, config)
-        classes = signature_classes(buckets, config).persist(StorageLevel.MEMORY_AND_DISK)
+        classes = cut_lineage(signature_classes(buckets, config))
         graph = cls.from_classes(config, buckets, classes, None)
         graph.entries = graph.classes_of(buckets)
         return graph
@@ -86,12 +86,11 @@ class QueueGraph:
             F.lit(RESTART).alias("dst_kind"), F.col("cls").alias("dst_key"),
             F.lit(1.0).alias("weight"),
         ))
-        edges = (
+        edges = cut_lineage(
             class_edges(classes, config)
             .withColumnRenamed("src_kind", "kind")
             .withColumnRenamed("src_key", "key")
             .unionByName(restart_edges)
-            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         graph = cls(config, buckets, classes, entries, edges)
         graph.edge_rows = edges.count() if edge_rows is None else int(edge_rows)
@@ -116,15 +115,14 @@ class QueueGraph:
     def start(self, seeds: DataFrame) -> DataFrame:
         """The state after step 1: ``beta * w(b)`` on the target's buckets, and the restart node
         of each seed holding the ``1 - beta`` that every later step sends to the target.  The
-        state is hash-partitioned by seed once; every later step keeps that partitioning."""
+        state is hash-partitioned by seed once (adaptive execution sizes the partitions); every
+        later step keeps that partitioning."""
         restart = 1.0 - float(self.config.beta)
-        spark = seeds.sparkSession
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         first = self.seed_buckets(seeds).select(
             "seed", "kind", "key", F.col("base").alias("score"))
         restart_rows = seeds.select("seed", F.lit(RESTART).alias("kind"), F.col("cls").alias("key"),
                                     F.lit(restart).alias("score"))
-        return first.unionByName(restart_rows).repartition(parts, "seed")
+        return first.unionByName(restart_rows).repartition("seed")
 
     def small(self, table: DataFrame) -> DataFrame:
         """A class-level table (at most as many rows as the edge table), broadcast when the
