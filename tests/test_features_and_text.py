@@ -108,3 +108,18 @@ def test_impute_missing(spark):
     from lobbyrank.operators.features import impute_missing
     df = spark.createDataFrame([("1.5",), ('"?"',), (None,)], "h string")
     assert [r.h for r in impute_missing(df, "h", '"?"').collect()] == [1.5, 0.0, 0.0]
+
+
+def test_compaction_with_many_removed(spark):
+    import random
+    rnd = random.Random(7)
+    prios = sorted(rnd.sample(range(0, 50_000), 3000))
+    removed = sorted(rnd.sample(prios[100:-100], 400)) + [60_000]
+    q = spark.createDataFrame([(p,) for p in prios], "priority long")
+    left = q.where(~F.col("priority").isin(removed))
+    got = {r.source: r.priority for r in compact_priorities(
+        left.withColumnRenamed("priority", "source"), removed, column="source").collect()}
+    import bisect
+    rs = sorted(set(removed))
+    want = {p: p - bisect.bisect_left(rs, p) for p in prios if p not in set(removed)}
+    assert got == want
