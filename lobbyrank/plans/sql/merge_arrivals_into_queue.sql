@@ -1,14 +1,14 @@
 WITH msgs AS (SELECT DISTINCT event_id, event_time, ingest_time, action, game_id, record FROM queue_arrivals),
 chk AS (
     SELECT *, string_split(record, ',') AS f FROM msgs),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN action = 'leave' THEN true
                    WHEN action = 'join' THEN record IS NOT NULL AND len(f) = 20 AND f[1] = game_id
                         AND coalesce(regexp_full_match(f[2], '-?[0-9]+(\.[0-9]+)?'), false)
                         AND coalesce(regexp_full_match(f[14], '-?[0-9]+(\.[0-9]+)?'), false)
                    ELSE false END AS valid
     FROM chk),
-v AS (SELECT * FROM judged WHERE valid),
+v AS (SELECT * FROM checked WHERE valid),
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY event_time DESC, event_id DESC) AS r FROM v) t WHERE r = 1),
 kept AS (SELECT q.* FROM player_queue q WHERE q.game_id NOT IN (SELECT game_id FROM last WHERE action = 'leave')),
 app AS (SELECT *, row_number() OVER (ORDER BY event_time, event_id) - 1 AS rk FROM last

@@ -52,7 +52,7 @@ def record(priority: int, league: str, latency: str, hours: str | None, **extra)
 
 
 # Six invented players: twins, exact halves, a missing value, an unreachable player.
-F1_ROWS = [("5", "40.0", "3000"), ("5", "42.0", "2900"), ("5", "62.5", "250"),
+SIX_PLAYERS = [("5", "40.0", "3000"), ("5", "42.0", "2900"), ("5", "62.5", "250"),
            ("3", "45.0", '"?"'), ("1", "120.0", "10000"), ("3", "70.0", "100")]
 
 
@@ -62,8 +62,8 @@ def queue_frame(spark, rows):
 
 
 @pytest.fixture()
-def f1(spark):
-    return queue_frame(spark, F1_ROWS)
+def six_players(spark):
+    return queue_frame(spark, SIX_PLAYERS)
 
 
 def brute_force_walk(rows, target: int = 0, beta: float = 0.8, steps: int = 10,

@@ -10,7 +10,7 @@ from lobbyrank.config import MatchConfig
 from lobbyrank.operators.queue import match_round
 from lobbyrank.operators.rounds import RoundStopped, match_rounds
 
-from conftest import F1_ROWS, brute_force_walk, queue_frame
+from conftest import SIX_PLAYERS, brute_force_walk, queue_frame
 
 CFG = MatchConfig()
 
@@ -34,13 +34,13 @@ def brute_force_rounds(rows, rounds):
     return log
 
 
-def test_f1_first_round(spark, f1):
-    _, result = match_round(f1, CFG)
+def test_six_players_first_round(spark, six_players):
+    _, result = match_round(six_players, CFG)
     assert (result.head, result.match) == (0, 1)
 
 
-def test_f1_all_rounds_match_brute_force(spark, f1):
-    log = match_rounds(f1, CFG, 6, tempfile.mkdtemp(prefix="lobbyrank-log-") + "/log").collect()
+def test_six_players_all_rounds_match_brute_force(spark, six_players):
+    log = match_rounds(six_players, CFG, 6, tempfile.mkdtemp(prefix="lobbyrank-log-") + "/log").collect()
     got = sorted((r["round"], r.player_id, r.is_head) for r in log)
     assert got == [(1, 0, True), (1, 1, False), (2, 2, True), (2, 5, False), (3, 3, True),
                    (4, 4, True)]
@@ -63,18 +63,18 @@ def test_rounds_on_odd_rows_match_brute_force(spark):
             assert r.score == pytest.approx(ws[r.player_id], rel=1e-12)
 
 
-def test_restart_after_stop_gives_the_same_log(spark, f1):
+def test_restart_after_stop_gives_the_same_log(spark, six_players):
     base = tempfile.mkdtemp(prefix="lobbyrank-resume-")
-    full = match_rounds(f1, CFG, 3, base + "/a/log").collect()
+    full = match_rounds(six_players, CFG, 3, base + "/a/log").collect()
     for stop in (0, 1, 2):
         path = f"{base}/stop{stop}/log"
         with pytest.raises(RoundStopped):
-            match_rounds(f1, CFG, 3, path, stop_after=stop, partial_round=True)
-        again = match_rounds(f1, CFG, 3, path).collect()
+            match_rounds(six_players, CFG, 3, path, stop_after=stop, partial_round=True)
+        again = match_rounds(six_players, CFG, 3, path).collect()
         assert sorted(map(tuple, again)) == sorted(map(tuple, full))
 
 
 def test_empty_queue_stops_without_error(spark):
-    q = queue_frame(spark, [F1_ROWS[0]])
+    q = queue_frame(spark, [SIX_PLAYERS[0]])
     log = match_rounds(q, CFG, 3, tempfile.mkdtemp(prefix="lobbyrank-log-") + "/log").collect()
     assert [(r["round"], r.player_id) for r in log] == [(1, 0)]

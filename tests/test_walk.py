@@ -12,7 +12,7 @@ from lobbyrank.operators.graph import transition_matrix
 from lobbyrank.operators.queue import best_candidate
 from lobbyrank.operators.walk import QueueGraph, converged_walk, explicit_walk
 
-from conftest import F1_ROWS, brute_force_walk, queue_frame
+from conftest import SIX_PLAYERS, brute_force_walk, queue_frame
 
 CFG = MatchConfig()
 
@@ -24,14 +24,14 @@ def scores(spark, rows, steps=10, target=0):
     return {f"{r.kind}{r.key}": r.score for r in ns}, g
 
 
-def test_f1_scores_at_steps_2_and_10(spark):
-    s2, _ = scores(spark, F1_ROWS, steps=2)
+def test_six_player_scores_at_steps_2_and_10(spark):
+    s2, _ = scores(spark, SIX_PLAYERS, steps=2)
     assert s2["player0"] == pytest.approx(0.424)
     assert s2["player1"] == pytest.approx(0.224)
     assert s2["player2"] == pytest.approx(0.096)
     assert s2["player3"] == pytest.approx(0.096)
     assert "player4" not in s2 and "player5" not in s2
-    s10, _ = scores(spark, F1_ROWS)
+    s10, _ = scores(spark, SIX_PLAYERS)
     expected = {0: 0.313403372110, 1: 0.113403372110, 2: 0.071042519925, 3: 0.069249522598,
                 5: 0.036178627658}
     for p, v in expected.items():
@@ -42,7 +42,7 @@ def test_f1_scores_at_steps_2_and_10(spark):
 
 
 def test_step_one(spark):
-    s1, _ = scores(spark, F1_ROWS, steps=1)
+    s1, _ = scores(spark, SIX_PLAYERS, steps=1)
     assert s1 == pytest.approx({"player0": 0.2, "mmr5": 0.36, "ping2": 0.36, "hrs6": 0.08})
 
 
@@ -62,12 +62,12 @@ def test_player_mass_follows_recurrence(spark):
     m = 1.0
     for k in range(1, 11):
         m = 1.0 - 0.8 * m
-        got, _ = scores(spark, F1_ROWS, steps=k)
+        got, _ = scores(spark, SIX_PLAYERS, steps=k)
         assert sum(v for n, v in got.items() if n.startswith("player")) == pytest.approx(m)
 
 
 def test_ties_go_to_lower_priority(spark):
-    rows = [F1_ROWS[0]] * 3
+    rows = [SIX_PLAYERS[0]] * 3
     got, g = scores(spark, rows)
     assert got["player0"] == pytest.approx(0.3344258048)
     assert got["player1"] == pytest.approx(0.1344258048)
@@ -77,7 +77,7 @@ def test_ties_go_to_lower_priority(spark):
 
 
 def test_single_player(spark):
-    got, g = scores(spark, [F1_ROWS[0]])
+    got, g = scores(spark, [SIX_PLAYERS[0]])
     assert got["player0"] == pytest.approx(0.6032774144)
     assert best_candidate(g, g.walk(g.head_seed(0)), 0, 1) == []
 
@@ -91,22 +91,22 @@ def test_twin_is_not_always_best(spark):
     assert best_candidate(g, g.walk(g.head_seed(0)), 0, len(rows))[0][0] == 2
 
 
-def test_explicit_matrix_walk_equals_class_walk(spark, f1):
-    matrix = transition_matrix(queue_buckets(f1, CFG), CFG, target=0)
+def test_explicit_matrix_walk_equals_class_walk(spark, six_players):
+    matrix = transition_matrix(queue_buckets(six_players, CFG), CFG, target=0)
     sums = matrix.groupBy("src").agg(F.sum("weight").alias("w")).collect()
     assert all(r.w == pytest.approx(1.0) for r in sums)
     explicit = {r.node: r.score for r in explicit_walk(matrix, "player0").collect()}
-    compressed, _ = scores(spark, F1_ROWS)
+    compressed, _ = scores(spark, SIX_PLAYERS)
     assert set(explicit) == set(compressed)
     for k, v in compressed.items():
         assert explicit[k] == pytest.approx(v, rel=1e-12)
 
 
-def test_converged_walk_solves_the_stationary_equation(spark, f1):
-    g = QueueGraph.build(f1, CFG)
+def test_converged_walk_solves_the_stationary_equation(spark, six_players):
+    g = QueueGraph.build(six_players, CFG)
     state = converged_walk(g, g.head_seed(0))
     got = {f"{r.kind}{r.key}": r.score for r in g.node_scores(state, 0).collect()}
-    want = brute_force_walk([(i,) + r for i, r in enumerate(F1_ROWS)], steps=400)
+    want = brute_force_walk([(i,) + r for i, r in enumerate(SIX_PLAYERS)], steps=400)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-7)
     players = sum(v for n, v in got.items() if n.startswith("player"))
