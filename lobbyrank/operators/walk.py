@@ -93,15 +93,23 @@ class QueueGraph:
             .unionByName(restart_edges)
         )
         graph = cls(config, buckets, classes, entries, edges)
-        graph.edge_rows = edges.count() if edge_rows is None else int(edge_rows)
+        if edge_rows is None:
+            stats = classes.agg(F.count(F.lit(1)).alias("c"), F.sum("players").alias("n")).collect()[0]
+            # each class has one edge to and from each of its buckets, plus its restart node's
+            # edges to those buckets and to itself
+            edge_rows = int(stats["c"]) * (3 * len(config.attributes) + 1)
+            graph.entry_count = int(stats["n"] or 0)
+        graph.edge_rows = int(edge_rows)
         return graph
 
     edge_rows: int = 0
+    entry_count: int | None = None
 
     def size(self) -> int:
         """N, the number of entries (a sum over the class table)."""
-        row = self.classes.agg(F.sum("players")).collect()[0][0]
-        return int(row or 0)
+        if self.entry_count is None:
+            self.entry_count = int(self.classes.agg(F.sum("players")).collect()[0][0] or 0)
+        return self.entry_count
 
     def seed_buckets(self, seeds: DataFrame) -> DataFrame:
         """(seed, kind, key, base): where each walk's restart enters, ``beta * weight`` on each
