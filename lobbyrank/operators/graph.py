@@ -102,29 +102,31 @@ def player_edges(buckets: DataFrame, config: MatchConfig, degrees: DataFrame) ->
     return out.unionByName(back)
 
 
+def add_restart(edges: DataFrame, nodes: DataFrame, target: str, restart: float) -> DataFrame:
+    """Add ``restart`` from every node (``nodes`` has one ``src`` column of names) to the
+    ``target`` node, summed with any edge already on that pair.  Only edges into the target can
+    collide, and those are at most one per attribute, so they are merged through a broadcast of
+    that handful of rows instead of a shuffle of the whole matrix."""
+    into_target = edges.where(F.col("dst") == F.lit(target)).select(
+        "src", F.col("weight").alias("edge_weight"))
+    restart_rows = nodes.join(F.broadcast(into_target), "src", "left").select(
+        "src", F.lit(target).alias("dst"),
+        (F.lit(float(restart)) + F.coalesce(F.col("edge_weight"), F.lit(0.0))).alias("weight"),
+    )
+    return edges.where(F.col("dst") != F.lit(target)).unionByName(restart_rows)
+
+
 def transition_matrix(buckets: DataFrame, config: MatchConfig, target: int = 0) -> DataFrame:
     """The explicit transition matrix with restart: (src, dst, weight) per pair with weight > 0.
-
-    Every node, the target included, sends ``1 - beta`` to the target.  Only the target's
-    buckets already have an edge to the target, so the restart rows are merged with those few
-    edges through a join with a table of at most one row per attribute, not by shuffling the
-    whole matrix.  Each source's weights sum to 1.
-    """
+    Every node, the target included, sends ``1 - beta`` to the target; each source's weights
+    sum to 1."""
     classes = signature_classes(buckets, config)
     degrees = bucket_degrees(classes, config)
     edges = player_edges(buckets, config, degrees)
-    tname = f"{PLAYER}{int(target)}"
-    restart = float(1.0 - config.beta)
     nodes = buckets.select(node_name(PLAYER, F.col("priority")).alias("src")).unionByName(
         degrees.select(node_name(F.col("kind"), F.col("bucket")).alias("src"))
     )
-    into_target = edges.where(F.col("dst") == F.lit(tname)).select(
-        "src", F.col("weight").alias("edge_weight"))
-    restart_rows = nodes.join(F.broadcast(into_target), "src", "left").select(
-        "src", F.lit(tname).alias("dst"),
-        (F.lit(restart) + F.coalesce(F.col("edge_weight"), F.lit(0.0))).alias("weight"),
-    )
-    return edges.where(F.col("dst") != F.lit(tname)).unionByName(restart_rows)
+    return add_restart(edges, nodes, f"{PLAYER}{int(target)}", 1.0 - float(config.beta))
 
 
 def node_adjacency(buckets: DataFrame, config: MatchConfig) -> DataFrame:

@@ -208,6 +208,12 @@ class QueueGraph:
         return players.unionByName(buckets)
 
 
+def seed_vector(targets: DataFrame) -> DataFrame:
+    """One-hot start vectors with the zeros dropped: (seed, node, score = 1.0) from
+    (seed, node) rows."""
+    return targets.select("seed", "node", F.lit(1.0).alias("score"))
+
+
 def sparse_multiply(matrix: DataFrame, vector: DataFrame) -> DataFrame:
     """One product of a sparse matrix (src, dst, weight) with sparse column vectors
     (seed, node, score): an inner equi-join on ``src = node``, a product and a sum per
@@ -226,7 +232,7 @@ def explicit_walk(matrix: DataFrame, target_node: str, steps: int = 10,
     (node, score) for reached nodes.  Restart edges must be part of the matrix (see
     :func:`lobbyrank.operators.graph.transition_matrix`)."""
     spark = matrix.sparkSession
-    vector = spark.createDataFrame([(0, target_node, 1.0)], "seed long, node string, score double")
+    vector = seed_vector(spark.createDataFrame([(0, target_node)], "seed long, node string"))
     for k in range(1, steps + 1):
         vector = sparse_multiply(matrix, vector)
         if checkpoint_every and k % checkpoint_every == 0 and k < steps:
