@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 from lobbyrank.config import MatchConfig
 from lobbyrank.functions.columns import node_name
 from lobbyrank.operators.numbering import dense_number
+from lobbyrank.session import cut_lineage
 
 PLAYER = "player"
 CLASS = "sig"
+# Largest bucket-level table (rows) joined by broadcast; beyond it joins shuffle instead.
+BUCKET_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(table: DataFrame, limit: int = BUCKET_BROADCAST_ROWS) -> DataFrame:
+    """``table`` marked for broadcast when it has at most ``limit`` rows (counted once, so the
+    table should be cheap to compute); larger tables are left to a shuffled join."""
+    return F.broadcast(table) if table.count() <= limit else table
 
 
 def _membership_struct(config: MatchConfig, weight_scale: float = 1.0):
@@ -92,7 +101,7 @@ def player_edges(buckets: DataFrame, config: MatchConfig, degrees: DataFrame) ->
     (src, dst, weight) with player -> bucket ``beta * weight`` and bucket -> player
     ``beta / degree``."""
     beta = float(config.beta)
-    m = bucket_membership(buckets, config).join(degrees, ["kind", "bucket"])
+    m = bucket_membership(buckets, config).join(broadcast_if_small(degrees), ["kind", "bucket"])
     pname = node_name(PLAYER, F.col("priority"))
     bname = node_name(F.col("kind"), F.col("bucket"))
     out = m.select(pname.alias("src"), bname.alias("dst"),
@@ -121,7 +130,7 @@ def transition_matrix(buckets: DataFrame, config: MatchConfig, target: int = 0)
     Every node, the target included, sends ``1 - beta`` to the target; each source's weights
     sum to 1."""
     classes = signature_classes(buckets, config)
-    degrees = bucket_degrees(classes, config)
+    degrees = cut_lineage(bucket_degrees(classes, config))
     edges = player_edges(buckets, config, degrees)
     nodes = buckets.select(node_name(PLAYER, F.col("priority")).alias("src")).unionByName(
         degrees.select(node_name(F.col("kind"), F.col("bucket")).alias("src"))
