@@ -54,6 +54,19 @@ class QueueGraph:
     entries: DataFrame  # priority, cls
     edges: DataFrame    # kind, key, dst_kind, dst_key, weight
 
+    @classmethod
+    def classes_only(cls, queue: DataFrame, config: MatchConfig) -> "QueueGraph":
+        """Entries and classes of a queue without the edge table (for callers that build
+        graphs over reduced class counts themselves)."""
+        buckets = queue_buckets(queue, config)
+        classes = cut_lineage(signature_classes(buckets, config))
+        stats = classes.agg(F.count(F.lit(1)).alias("c"), F.sum("players").alias("n")).collect()[0]
+        graph = cls(config, buckets, classes, None, None)
+        graph.edge_rows = int(stats["c"]) * (3 * len(config.attributes) + 1)
+        graph.entry_count = int(stats["n"] or 0)
+        graph.entries = graph.classes_of(buckets)
+        return graph
+
     @classmethod
     def build(cls, queue: DataFrame, config: MatchConfig) -> "QueueGraph":
         buckets = queue_buckets(queue, config)
@@ -71,10 +84,12 @@ class QueueGraph:
 
     @classmethod
     def from_classes(cls, config: MatchConfig, buckets: DataFrame, classes: DataFrame,
-                     entries: DataFrame, edge_rows: int | None = None) -> "QueueGraph":
+                     entries: DataFrame, edge_rows: int | None = None,
+                     materialize: bool = True) -> "QueueGraph":
         """A graph over a given class table, for example one whose counts were reduced by the
         entries that earlier rounds removed.  ``edge_rows`` is a known upper bound of the edge
-        count (removals only shrink the graph); without it the edges are counted."""
+        count (removals only shrink the graph); without it the edges are counted.  With
+        ``materialize`` off the edges stay a plan, for a graph that a single query walks once."""
         beta = float(config.beta)
         cm = class_membership(classes, config)
         restart_edges = cm.select(
@@ -86,12 +101,14 @@ class QueueGraph:
             F.lit(RESTART).alias("dst_kind"), F.col("cls").alias("dst_key"),
             F.lit(1.0).alias("weight"),
         ))
-        edges = cut_lineage(
+        edges = (
             class_edges(classes, config)
             .withColumnRenamed("src_kind", "kind")
             .withColumnRenamed("src_key", "key")
             .unionByName(restart_edges)
         )
+        if materialize:
+            edges = cut_lineage(edges)
         graph = cls(config, buckets, classes, entries, edges)
         if edge_rows is None:
             stats = classes.agg(F.count(F.lit(1)).alias("c"), F.sum("players").alias("n")).collect()[0]
