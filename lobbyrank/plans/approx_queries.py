@@ -61,12 +61,12 @@ def approx_walk_scores(spark: SparkSession, folder: str, budget: float = WALK_BU
 
 
 def approx_top_k_matches(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """k good matches for the head from the pruned walk.  The error budget starts at a tenth of
-    the average score and shrinks until it is below 0.4% of the k-th estimate, which keeps
-    every returned entry within 1% of its exact score and above 99% of the exact k-th best."""
+    """k good matches for the head from the pruned walk.  The error budget starts at 0.2% of the
+    average score and shrinks until it is below 0.4% of the k-th estimate, which keeps every
+    returned entry within 1% of its exact score and above 99% of the exact k-th best."""
     graph = _head_graph(spark, folder)
     n = graph.size()
-    budget = 0.1 / max(n, 1)
+    budget = 0.002 / max(n, 1)
     for _ in range(6):
         state = approx.pruned_walk(graph, graph.head_seed(HEAD), budget)
         best = top_matches(candidate_scores(graph, state, HEAD), n, k)
