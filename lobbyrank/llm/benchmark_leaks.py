@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +21,16 @@ from lobbyrank.llm.common import PUNCTUATION, WHITESPACE, text_slices, word_hash
 from lobbyrank.llm.latent import range_basis, unit
 
 STEP = 16  # passages are two steps long and start at every step
-RANK = 96
+RANK = 160
 COMMON_SHARE = 0.005  # words at more of the passages than this tell little
-SIMILAR = 0.6
+SIMILAR = 0.55
 COVERED = 0.7
 ANSWER_COVERED = 0.5
 ITEMS_AT_ONCE = 20_000
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return word_hashes(texts, lower=True, separators=WHITESPACE + PUNCTUATION)
+    return word_hashes(pc.utf8_lower(texts), separators=WHITESPACE + PUNCTUATION)
 
 
 class Terms:

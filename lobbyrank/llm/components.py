@@ -19,9 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                         .where("a <> b").distinct())
     steps: list[DataFrame] = []
     while not edges.isEmpty():
-        rank = F.struct(F.xxhash64(F.col("b"), F.lit(len(steps))), F.col("b"))
-        both = edges.union(edges.select("b", "a")).union(edges.select("a", "a")).union(
-            edges.select("b", "b")).toDF("a", "b")
+        rank = F.struct(F.xxhash64("b", F.lit(len(steps))).alias("at"), "b")
+        both = edges.select(F.expr("explode(array(array(a, b), array(b, a), array(a, a), array(b, b)))")
+                            .alias("x")).select(F.col("x")[0].alias("a"), F.col("x")[1].alias("b"))
         step = cut_lineage(both.groupBy("a").agg(F.min(rank)["b"].alias("to")))
         steps.append(step)
         edges = cut_lineage(
@@ -37,3 +37,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = cut_lineage(roots)
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
     return roots.join(smallest, "root").select("node", "component")
+
+
+def follow_to_root(parents: DataFrame) -> DataFrame:
+    """The root above every node of a forest (node, parent) without cycles: (node, root).  Each round
+    doubles the number of links that are followed at once."""
+    above = cut_lineage(parents.select("node", F.col("parent").alias("root")))
+    while True:
+        further = above.toDF("root", "next")
+        above = cut_lineage(above.join(further, "root", "left").select(
+            "node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        done = above.where("moved").isEmpty()
+        above = above.drop("moved")
+        if done:
+            return above

@@ -6,8 +6,8 @@ trees of the forest).  In a sorted order the rows nearest to a document share th
 of its signature, so neighbours that share at least the first four values are candidates: a crowded
 region is followed deeper than a sparse one, with no depth to set.  Candidates whose signatures
 agree far less than the threshold are dropped, the rest are confirmed on the full shingle sets.
-Confirmation runs twice: first each document's strongest candidate, then only the candidates that
-still connect different groups.
+Confirmation runs twice: first each document's strongest candidate with a smaller id, then only the
+candidates that still connect different groups.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyrank.llm.common import as_long, join_checked, mix, text_slices, word_hashes
-from lobbyrank.llm.components import connected_components
+from lobbyrank.llm.components import connected_components, follow_to_root
 from lobbyrank.session import cut_lineage
 
 TREES = 24
@@ -180,8 +180,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     near = cut_lineage(likely(forest_candidates(classes), classes, percent / 100 - 0.19))
     strongest = near.groupBy("b").agg(F.max_by("a", F.struct("strength", -F.col("a"))).alias("a"))
-    groups = cut_lineage(connected_components(confirm(docs, strongest.select("a", "b"), words,
-                                                      percent)))
+    tied = confirm(docs, strongest.select("a", "b"), words, percent)
+    groups = follow_to_root(tied.toDF("parent", "node"))
     ga, gb = groups.toDF("a", "ga"), groups.toDF("b", "gb")
     open_pairs = cut_lineage(
         near.join(ga, "a", "left").join(gb, "b", "left")
@@ -189,12 +189,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         .where("ga <> gb").join(strongest.select("a", "b"), ["a", "b"], "left_anti"))
     joined = confirm(docs, open_pairs, words, percent).join(open_pairs, ["a", "b"])
     merged = connected_components(joined.select(F.col("ga").alias("a"), F.col("gb").alias("b")))
-    merged = merged.toDF("group", "merged")
-    member = groups.toDF("class_id", "group").join(merged, "group", "full").select(
-        F.coalesce("class_id", "group").alias("class_id"),
-        F.coalesce("merged", "group").alias("component_id"))
-    member = firsts.drop("signature").join(member, "class_id", "left").select(
-        *key, F.coalesce("component_id", "class_id").alias("component_id"))
+    merged = cut_lineage(merged.toDF("group", "merged"))
+    # A class without a confirmed smaller neighbour is its own root.
+    root = F.coalesce("group", "class_id")
+    member = firsts.drop("signature").join(groups.toDF("class_id", "group"), "class_id", "left").select(
+        *key, root.alias("group")).join(merged, "group", "left").select(
+        *key, F.coalesce("merged", "group").alias("component_id"))
     result = join_checked(sketches.drop("signature"), cut_lineage(member), key, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"),

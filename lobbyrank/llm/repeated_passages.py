@@ -2,9 +2,10 @@
 
 A passage is a window of consecutive words.  Winnowing picks from every window one short anchor
 (the run of a few words with the lowest hash), so equal windows always share their anchor, and only
-about a fifth of the positions are anchors.  Documents are joined on anchors that occur more than
-once; each such seed is extended in both directions to all windows that picked it, the windows are
-matched exactly, and adjoining matches merge into maximal repeats.
+about a fifth of the positions are anchors.  Anchors that occur more than once are the seeds, kept as
+a bit map of bounded size (where it errs, it lets more through).  Each seed is extended in both
+directions to all windows that picked it, documents are joined on these windows, and adjoining matches
+merge into maximal repeats.
 """
 
 from __future__ import annotations
@@ -21,40 +22,53 @@ from lobbyrank.llm.common import as_long, join_checked, mix, text_slices, word_h
 from lobbyrank.session import cut_lineage
 
 ANCHOR_WORDS = 5
+MAP_BITS = 27
 
 
-def _seeds(window: int, with_windows: bool):
+def _anchors(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
+    """For the windows of all texts: where they start, the anchor each picks (place and hash), the
+    texts' word offsets, and the hashes of the short runs of words at all places."""
     size = min(ANCHOR_WORDS, window)
-
-    def seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words, offsets = word_hashes(texts)
+    ends = np.repeat(offsets[1:], np.diff(offsets))
+    at = np.flatnonzero(np.arange(len(words)) + window <= ends)
+    short = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for i in range(size):
+        short = mix(short + words[i:i + len(short)])
+    lowest, anchor = short[at], at.copy()
+    for i in range(1, window - size + 1):
+        other = short[at + i]
+        lower = other < lowest
+        lowest[lower] = other[lower]
+        anchor[lower] = at[lower] + i
+    return at, anchor, lowest, offsets, short
+
+
+def repeated_anchors(docs: DataFrame, window: int) -> tuple[np.ndarray, int]:
+    """A bit map of the anchors that occur more than once, by the leading bits of their hash, and how
+    many bits that are."""
+    def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words, offsets = word_hashes(batch["text"])
-            ends = np.repeat(offsets[1:], np.diff(offsets))
-            at = np.flatnonzero(np.arange(len(words)) + window <= ends)  # where windows start
-            short = np.zeros(max(0, len(words) - size + 1), np.uint64)
-            for i in range(size):
-                short = mix(short + words[i:i + len(short)])
-            lowest, anchor = short[at], at.copy()
-            for i in range(1, window - size + 1):
-                lower = short[at + i] < lowest
-                lowest[lower] = short[at + i][lower]
-                anchor[lower] = at[lower] + i
-            # Successive windows with one anchor are one row.
-            row = np.flatnonzero(np.diff(anchor, prepend=-1))
-            if not with_windows:
-                yield pa.RecordBatch.from_arrays([as_long(lowest[row])], ["anchor"])
-                continue
-            whole = np.zeros(len(at), np.uint64)
-            for i in [*range(0, window - size, size), window - size]:
-                whole = mix(whole + short[at + i])
-            doc = np.searchsorted(offsets, at[row], side="right") - 1
+            _, anchor, lowest, _, _ = _anchors(batch["text"], window)
             yield pa.RecordBatch.from_arrays(
-                [as_long(lowest[row]), batch["doc_id"].take(pa.array(doc)),
-                 pa.array((at[row] - offsets[doc]).astype(np.int32)),
-                 pa.ListArray.from_arrays(np.append(row, len(at)).astype(np.int32),
-                                          as_long(whole))],
-                ["anchor", "doc_id", "start", "windows"])
-    return seeds
+                [as_long(lowest[np.diff(anchor, prepend=-1) != 0])], ["anchor"])
+
+    common = cut_lineage(docs.mapInArrow(anchors, "anchor long").groupBy("anchor").count()
+                         .where("count > 1").select("anchor"))
+    bits = min(MAP_BITS, max(16, (16 * common.count()).bit_length()))
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(1 << bits - 3, np.uint8)
+        for batch in batches:
+            place = batch["anchor"].to_numpy().view(np.uint64) >> np.uint64(64 - bits)
+            np.bitwise_or.at(found, place >> np.uint64(3),
+                             np.left_shift(1, place & np.uint64(7), dtype=np.uint8, casting="unsafe"))
+        yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()])], ["map"])
+
+    maps = common.coalesce(8).mapInArrow(mark, "map binary").rdd
+    empty = np.zeros(1 << bits - 3, np.uint8)
+    return maps.map(lambda r: np.frombuffer(r["map"], np.uint8)).treeAggregate(
+        empty, np.bitwise_or, np.bitwise_or), bits
 
 
 def repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
@@ -63,14 +77,24 @@ def repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
     made of windows found in some such document.  Documents without repeats have no row."""
     docs = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    common = cut_lineage(docs.mapInArrow(_seeds(window, False), "anchor long")
-                         .groupBy("anchor").count().where("count > 1").select("anchor"))
-    seeds = docs.mapInArrow(_seeds(window, True),
-                            "anchor long, doc_id long, start int, windows array<long>")
-    seeds = cut_lineage(join_checked(seeds, common, "anchor", "left_semi")
-                        .select("doc_id", "start", "windows"))
-    extended = seeds.select("doc_id", "start", F.posexplode("windows").alias("i", "window")).select(
-        "window", "doc_id", (F.col("start") + F.col("i")).alias("start"))
+    marks, bits = repeated_anchors(docs, window)
+    marks = docs.sparkSession.sparkContext.broadcast(marks)
+    size = min(ANCHOR_WORDS, window)
+
+    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            at, _, lowest, offsets, short = _anchors(batch["text"], window)
+            place = lowest >> np.uint64(64 - bits)
+            at = at[marks.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0]
+            whole = np.zeros(len(at), np.uint64)
+            for i in [*range(0, window - size, size), window - size]:
+                whole = mix(whole + short[at + i])
+            doc = np.searchsorted(offsets, at, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [as_long(whole), batch["doc_id"].take(pa.array(doc)),
+                 pa.array((at - offsets[doc]).astype(np.int32))], ["window", "doc_id", "start"])
+
+    extended = docs.mapInArrow(extend, "window long, doc_id long, start int")
     earliest = extended.groupBy("window").agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where(
         "earliest < latest").select("window", "earliest")
