@@ -15,8 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round every node joins the member of its neighbourhood (itself included) with the lowest
     random rank, and the graph is contracted.  A constant share of the nodes goes in each round, on
     chains too, and no node's neighbours are ever gathered in one place."""
-    edges = cut_lineage(links.select(F.col("a").cast("long"), F.col("b").cast("long"))
-                        .where("a <> b").distinct())
+    edges = cut_lineage(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b"))
     steps: list[DataFrame] = []
     while not edges.isEmpty():
         rank = F.struct(F.xxhash64("b", F.lit(len(steps))).alias("at"), "b")
@@ -37,17 +36,3 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = cut_lineage(roots)
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
     return roots.join(smallest, "root").select("node", "component")
-
-
-def follow_to_root(parents: DataFrame) -> DataFrame:
-    """The root above every node of a forest (node, parent) without cycles: (node, root).  Each round
-    doubles the number of links that are followed at once."""
-    above = cut_lineage(parents.select("node", F.col("parent").alias("root")))
-    while True:
-        further = above.toDF("root", "next")
-        above = cut_lineage(above.join(further, "root", "left").select(
-            "node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
-        done = above.where("moved").isEmpty()
-        above = above.drop("moved")
-        if done:
-            return above

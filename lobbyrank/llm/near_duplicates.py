@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyrank.llm.common import as_long, join_checked, mix, text_slices, word_hashes
-from lobbyrank.llm.components import connected_components, follow_to_root
+from lobbyrank.llm.components import connected_components
 from lobbyrank.session import cut_lineage
 
 TREES = 24
+NEIGHBOURS = 8  # rows before a document in a sorted order that are its candidates
 _LANES = 4  # signature values of 16 bits in one long
 _SEEDS = mix(np.arange(1, 2 * TREES * _LANES + 1, dtype=np.uint64)).astype(np.uint32)
 _XOR, _TIMES = _SEEDS[::2], _SEEDS[1::2] | np.uint32(1)
@@ -73,8 +74,8 @@ def _sketch(words: int):
 
 
 def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a row and the two before it with the same tree and first values, and their shared
-    depth; also the first and last two rows themselves (b null), to pair across partitions."""
+    """Pairs of a row and the nearest before it with the same tree and first values, and their shared
+    depth; also the first and last rows themselves (b null), to pair across partitions."""
     part = TaskContext.get().partitionId()
     kept: list[np.ndarray] = [np.empty(0, np.int64)] * 4
     head: list[np.ndarray] | None = None
@@ -91,9 +92,9 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                for c in ("tree", "first", "rest", "doc_id")]
         rows = [np.concatenate(x) for x in zip(kept, new)]
         old = len(kept[0])
-        if head is None or len(head[0]) < 2:
-            head = [x[:2] for x in rows]
-        for back in (1, 2):
+        if head is None or len(head[0]) < NEIGHBOURS:
+            head = [x[:NEIGHBOURS] for x in rows]
+        for back in range(1, NEIGHBOURS + 1):
             later = np.arange(max(old, back), len(rows[0]))
             tree, first, rest, doc = ((x[later], x[later - back]) for x in rows)
             same = (tree[0] == tree[1]) & (first[0] == first[1])
@@ -105,7 +106,7 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                          (tree, first, rest)),
                  pa.array(np.minimum(*doc)[same]), pa.array(np.maximum(*doc)[same]),
                  pa.array(depth)], names)
-        kept = [x[-2:] for x in rows]
+        kept = [x[-NEIGHBOURS:] for x in rows]
     if head is not None:
         yield edge(head)
         yield edge(kept)
@@ -114,7 +115,7 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def forest_candidates(classes: DataFrame) -> DataFrame:
     """Candidate pairs (a, b, strength) of rows (doc_id, signature), a < b.  Rows are sorted within
     range partitions, so a region of any size is spread over tasks; the rows at partition borders
-    (four a partition) are paired in a second step."""
+    (a few each) are paired in a second step."""
     trees = classes.select("doc_id", F.posexplode("signature").alias("tree", "first"),
                            "signature").select(
         "tree", "first",
@@ -180,21 +181,22 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     near = cut_lineage(likely(forest_candidates(classes), classes, percent / 100 - 0.19))
     strongest = near.groupBy("b").agg(F.max_by("a", F.struct("strength", -F.col("a"))).alias("a"))
-    tied = confirm(docs, strongest.select("a", "b"), words, percent)
-    groups = follow_to_root(tied.toDF("parent", "node"))
-    ga, gb = groups.toDF("a", "ga"), groups.toDF("b", "gb")
+    tied = cut_lineage(confirm(docs, strongest.select("a", "b"), words, percent))
+    # Candidates that confirmed links already connect within four steps up are settled.
+    up = tied.toDF("up", "node")
+    for _ in range(2):
+        up = up.join(up.toDF("next", "up"), "up", "left").select(
+            F.coalesce("next", "up").alias("up"), "node")
+    up = cut_lineage(up)
+    top = lambda x: F.coalesce(f"up_{x}", x)
     open_pairs = cut_lineage(
-        near.join(ga, "a", "left").join(gb, "b", "left")
-        .select("a", "b", F.coalesce("ga", "a").alias("ga"), F.coalesce("gb", "b").alias("gb"))
-        .where("ga <> gb").join(strongest.select("a", "b"), ["a", "b"], "left_anti"))
-    joined = confirm(docs, open_pairs, words, percent).join(open_pairs, ["a", "b"])
-    merged = connected_components(joined.select(F.col("ga").alias("a"), F.col("gb").alias("b")))
-    merged = cut_lineage(merged.toDF("group", "merged"))
-    # A class without a confirmed smaller neighbour is its own root.
-    root = F.coalesce("group", "class_id")
-    member = firsts.drop("signature").join(groups.toDF("class_id", "group"), "class_id", "left").select(
-        *key, root.alias("group")).join(merged, "group", "left").select(
-        *key, F.coalesce("merged", "group").alias("component_id"))
+        near.select("a", "b").join(up.toDF("up_a", "a"), "a", "left")
+        .join(up.toDF("up_b", "b"), "b", "left").where(top("a") != top("b"))
+        .join(strongest.select("a", "b"), ["a", "b"], "left_anti").select("a", "b"))
+    links = tied.union(confirm(docs, open_pairs, words, percent))
+    groups = cut_lineage(connected_components(links)).toDF("class_id", "component_id")
+    member = firsts.drop("signature").join(groups, "class_id", "left").select(
+        *key, F.coalesce("component_id", "class_id").alias("component_id"))
     result = join_checked(sketches.drop("signature"), cut_lineage(member), key, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"),
