@@ -129,7 +129,7 @@ def _summed(documents: DataFrame, part: Callable[[pa.Array], np.ndarray]) -> np.
     """The sum over all texts of what ``part`` returns for some of them, combined in a tree."""
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
-        for batch in text_slices(batches, size=4 << 20):
+        for batch in text_slices(batches, size=1 << 20):
             one = part(batch["text"])
             total = one if total is None else total + one
         if total is not None:

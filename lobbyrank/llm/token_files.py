@@ -36,7 +36,7 @@ from lobbyrank.session import cut_lineage
 MAGIC = b"PACKIDS1"
 BLOCK_IDS = 1 << 18
 NO_ID = -(1 << 63)
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 # The published split pattern of byte-level BPE vocabularies.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPACE = re.compile(r" (?=\S)")
