@@ -71,8 +71,6 @@ def attributes_from_spec(spec: DataFrame) -> tuple[Attribute, ...]:
     rows = spec.orderBy("position").collect()
     if not rows:
         raise ValueError("the feature spec is empty")
-    if len(rows) > 64:
-        raise ValueError("a feature spec holds at most 64 attributes")
     return tuple(
         Attribute(
             kind=r["attribute"],

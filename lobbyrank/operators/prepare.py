@@ -21,10 +21,16 @@ def drop_headers_and_blanks(raw: DataFrame) -> DataFrame:
 
 
 def number_records(raw: DataFrame, order: tuple[str, ...] = ("source_file", "line_no"),
-                   name: str = "priority") -> DataFrame:
-    """Records numbered 0..N-1 in file order (strings compare by bytes), by range-partitioned
+                   name: str = "priority", first: int | None = None,
+                   keep: tuple[str, ...] | None = None) -> DataFrame:
+    """Records (all, or the ``first`` few) with their columns, or those to ``keep``, numbered 0..N-1 in file order (strings compare by bytes), by range-partitioned
     numbering rather than one global window."""
-    return dense_number(drop_headers_and_blanks(raw), list(order), name)
+    records = drop_headers_and_blanks(raw)
+    if first is not None:
+        records = records.orderBy(*order).limit(first)
+    if keep is not None:
+        records = records.select(*keep)
+    return dense_number(records, list(order), name)
 
 
 def replicate_block(numbered: DataFrame, copies: int, block: int, position: str = "priority",

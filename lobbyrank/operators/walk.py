@@ -269,7 +269,8 @@ def converged_walk(graph: QueueGraph, seeds: DataFrame, tolerance: float = 1e-8,
     combination is formed, and the run stops when it changes by less than ``tolerance``
     (relative, per node) from the previous block's.  The remaining error then shrinks by at least
     ``beta ** block`` per block, so it is below ``tolerance * beta ** block / (1 - beta ** block)``
-    (about an eighth of the tolerance for blocks of 10).  Returns (seed, kind, key, score).
+    (about an eighth of the tolerance for blocks of 10).  Fails if that takes over ``max_steps``.
+    Returns (seed, kind, key, score).
     """
     beta = float(graph.config.beta)
     state = graph.start(seeds)
@@ -287,7 +288,7 @@ def converged_walk(graph: QueueGraph, seeds: DataFrame, tolerance: float = 1e-8,
         if estimate is not None and _largest_change(now, estimate) < tolerance:
             return now.where(F.col("kind") != RESTART)
         estimate = now
-    return estimate.where(F.col("kind") != RESTART)
+    raise RuntimeError(f"the walk has not settled within {max_steps} steps")
 
 
 def _combine(a: DataFrame, b: DataFrame, wa: float, wb: float) -> DataFrame:

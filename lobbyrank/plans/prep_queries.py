@@ -20,8 +20,7 @@ BLOCK = 1000
 
 def number_players(spark: SparkSession, folder: str) -> DataFrame:
     """Raw player records numbered 0..N-1 in file order, headers and blank lines dropped."""
-    return number_records(table(spark, folder, "raw_players")).select(
-        "source_file", "line_no", "priority")
+    return number_records(table(spark, folder, "raw_players"), keep=("source_file", "line_no"))
 
 
 def prepare_queue(spark: SparkSession, folder: str, copies: int = COPIES, block: int = BLOCK,
@@ -29,7 +28,7 @@ def prepare_queue(spark: SparkSession, folder: str, copies: int = COPIES, block:
     """Uploaded rows turned into the matchmaking queue: headers and blanks dropped, records
     numbered in file order, the first block repeated in whole copies; also written as queue
     text to ``out_path`` (a fresh folder under the checkpoint folder by default)."""
-    numbered = number_records(table(spark, folder, "raw_players"), name="_j")
+    numbered = number_records(table(spark, folder, "raw_players"), name="_j", first=block)
     queue = replicate_block(numbered, copies, block, position="_j").select(
         F.col("_j").alias("priority"), "source_file",
         F.col("line_no").alias("source_line_no"), *RECORD_FIELDS)
@@ -42,7 +41,8 @@ def replicate_queue(spark: SparkSession, folder: str, copies: int = COPIES,
     """A queue enlarged for load tests: its first block of entries in whole copies with fresh
     priorities, the original priority kept as ``source_priority``."""
     queue = player_queue(spark, folder)
-    numbered = dense_number(queue.withColumnRenamed("priority", "source_priority"),
+    numbered = dense_number(queue.withColumnRenamed("priority", "source_priority")
+                            .orderBy("source_priority").limit(block),
                             ["source_priority"], "_j")
     return replicate_block(numbered, copies, block, position="_j").select(
         F.col("_j").alias("priority"), "source_priority", *RECORD_FIELDS)

@@ -13,17 +13,27 @@ from lobbyrank.sources.text import read_lines
 
 def parse_raw_lines(lines: DataFrame) -> DataFrame:
     """(source_file, line_no, 20 fields) from (file_name, line_no, line) rows.  A blank line
-    gives a row of nulls; fields missing from a short line are null."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    gives a row of nulls; a line with another number of fields gives none (see
+    :func:`malformed_lines`)."""
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.split(text, ",", -1)
     blank = text == ""
-    return lines.select(
+    return lines.where(blank | (F.size(fields) == len(RECORD_FIELDS))).select(
         F.col("file_name").alias("source_file"), "line_no",
         *[F.when(blank, F.lit(None).cast("string")).otherwise(F.get(fields, i)).alias(name)
           for i, name in enumerate(RECORD_FIELDS)],
     )
 
 
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold no record: (source_file, line_no, reason, line)."""
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    count = F.size(F.split(text, ",", -1))
+    return lines.where((text != "") & (count != len(RECORD_FIELDS))).select(
+        F.col("file_name").alias("source_file"), "line_no",
+        F.concat(count.cast("string"), F.lit(" fields")).alias("reason"), "line")
+
+
 def read_raw_player_files(spark: SparkSession, path: str, header_lines: int = 1) -> DataFrame:
     """The records of the upload files under ``path``: (source_file, line_no, 20 text fields),
     without each file's first ``header_lines`` lines.  Line numbers stay those of the file."""

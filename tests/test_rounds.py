@@ -36,7 +36,7 @@ def brute_force_rounds(rows, rounds):
 
 def test_six_players_first_round(spark, six_players):
     _, result = match_round(six_players, CFG)
-    assert (result.head, result.match) == (0, 1)
+    assert result.group == [0, 1]
 
 
 def test_six_players_all_rounds_match_brute_force(spark, six_players):
