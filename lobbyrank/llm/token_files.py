@@ -36,7 +36,7 @@ from lobbyrank.session import cut_lineage
 MAGIC = b"PACKIDS1"
 BLOCK_IDS = 1 << 18
 NO_ID = -(1 << 63)
-CACHED_WORDS = 250_000
+CACHED_WORDS = 450_000
 # The published split pattern of byte-level BPE vocabularies.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPACE = re.compile(r" (?=\S)")
@@ -222,5 +222,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
     # One row a file: a running sum over them is small.
     before = F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     placed = files.select("path", F.coalesce(before, F.lit(0)).alias("before"))
-    return placed.repartition("path").mapInArrow(
+    return placed.repartition(files.count() or 1, "path").mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -129,4 +129,4 @@ def read_archives(files: DataFrame) -> DataFrame:
                         rows = []
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.repartition("path").mapInArrow(read, _RECORDS)
+    return files.repartition(files.count() or 1, "path").mapInArrow(read, _RECORDS)
