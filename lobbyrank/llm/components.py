@@ -1,4 +1,4 @@
-"""Connected components of a graph given as a table of links."""
+"""Connected components of a graph given as a table of links, and the roots of its trees."""
 
 from __future__ import annotations
 
@@ -36,3 +36,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = cut_lineage(roots)
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
     return roots.join(smallest, "root").select("node", "component")
+
+
+def forest_roots(links: DataFrame) -> DataFrame:
+    """The root above every node of a forest: (node, root), without the roots themselves.  ``links``
+    holds one row (parent, node) for every node that has a parent.  Each round looks four times as
+    far up as the one before."""
+    above = links.toDF("root", "node").select("node", "root")
+    moved = True
+    while moved:
+        for _ in range(2):
+            above = above.select("node", "root").join(
+                above.select(F.col("node").alias("root"), F.col("root").alias("next")), "root", "left"
+            ).select("node", F.coalesce("next", "root").alias("root"),
+                     F.col("next").isNotNull().alias("moved"))
+        above = cut_lineage(above)
+        moved = not above.where("moved").isEmpty()
+    return above.select("node", "root")

@@ -6,8 +6,8 @@ trees of the forest).  In a sorted order the rows nearest to a document share th
 of its signature, so neighbours that share at least the first four values are candidates: a crowded
 region is followed deeper than a sparse one, with no depth to set.  Candidates whose signatures
 agree far less than the threshold are dropped, the rest are confirmed on the full shingle sets.
-Confirmation runs twice: first each document's strongest candidate with a smaller id, then only the
-candidates that still connect different groups.
+Confirmation runs twice: first each document's strongest candidate with a smaller id, whose links
+form trees, then only the candidates that connect different trees.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbyrank.llm.common import as_long, join_checked, mix, text_slices, word_hashes
-from lobbyrank.llm.components import connected_components
+from lobbyrank.llm.components import connected_components, forest_roots
 from lobbyrank.session import cut_lineage
 
 TREES = 24
@@ -143,7 +143,8 @@ def likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
 
 
 def confirm(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets have a Jaccard similarity of at least ``percent``."""
+    """The pairs (a, b) whose full shingle sets have a Jaccard similarity of at least ``percent``,
+    with all columns of ``pairs``."""
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = list(shingle_sets(batch["text"], words))
@@ -157,8 +158,8 @@ def confirm(documents: DataFrame, pairs: DataFrame, words: int, percent: int) ->
         sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
     full = cut_lineage(full)
     both = F.size(F.array_intersect("x", "y"))
-    return (pairs.select("a", "b").join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
-            .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
+    return (pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
+            .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select(pairs.columns))
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -181,22 +182,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     near = cut_lineage(likely(forest_candidates(classes), classes, percent / 100 - 0.19))
     strongest = near.groupBy("b").agg(F.max_by("a", F.struct("strength", -F.col("a"))).alias("a"))
-    tied = cut_lineage(confirm(docs, strongest.select("a", "b"), words, percent))
-    # Candidates that confirmed links already connect within four steps up are settled.
-    up = tied.toDF("up", "node")
-    for _ in range(2):
-        up = up.join(up.toDF("next", "up"), "up", "left").select(
-            F.coalesce("next", "up").alias("up"), "node")
-    up = cut_lineage(up)
-    top = lambda x: F.coalesce(f"up_{x}", x)
+    # Every document has at most one confirmed link to a smaller id, so these links form trees.
+    tree = forest_roots(cut_lineage(confirm(docs, strongest.select("a", "b"), words, percent)))
     open_pairs = cut_lineage(
-        near.select("a", "b").join(up.toDF("up_a", "a"), "a", "left")
-        .join(up.toDF("up_b", "b"), "b", "left").where(top("a") != top("b"))
-        .join(strongest.select("a", "b"), ["a", "b"], "left_anti").select("a", "b"))
-    links = tied.union(confirm(docs, open_pairs, words, percent))
-    groups = cut_lineage(connected_components(links)).toDF("class_id", "component_id")
-    member = firsts.drop("signature").join(groups, "class_id", "left").select(
-        *key, F.coalesce("component_id", "class_id").alias("component_id"))
+        near.select("a", "b").join(tree.toDF("a", "root_a"), "a", "left")
+        .join(tree.toDF("b", "root_b"), "b", "left")
+        .withColumns({f"root_{x}": F.coalesce(f"root_{x}", x) for x in "ab"})
+        .where("root_a <> root_b").join(strongest.select("a", "b"), ["a", "b"], "left_anti"))
+    links = confirm(docs, open_pairs, words, percent).select("root_a", "root_b").distinct()
+    groups = cut_lineage(connected_components(links.toDF("a", "b"))).toDF("root", "component_id")
+    member = (firsts.drop("signature").join(tree.toDF("class_id", "root"), "class_id", "left")
+              .withColumn("root", F.coalesce("root", "class_id")).join(groups, "root", "left")
+              .select(*key, F.coalesce("component_id", "root").alias("component_id")))
     result = join_checked(sketches.drop("signature"), cut_lineage(member), key, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"),

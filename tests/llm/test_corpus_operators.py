@@ -16,7 +16,7 @@ from lobbyrank.llm import (benchmark_leaks, link_trust, near_duplicates, quality
                            repeated_passages, secret_ledger, source_mixing, token_files,
                            vector_search, web_archives)
 from lobbyrank.llm.common import share_package
-from lobbyrank.llm.components import connected_components
+from lobbyrank.llm.components import connected_components, forest_roots
 
 SCHEMA = "doc_id long, text string, source string, a string, size string"
 
@@ -62,6 +62,14 @@ def test_components_of_chains_stars_and_nothing(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_forest_roots(spark):
+    chain = [(i, i + 1) for i in range(40)]
+    links = spark.createDataFrame(chain + [(100, 101), (100, 102)], "parent long, node long")
+    got = by_id(forest_roots(links), "root")
+    assert got == {i: (0,) for i in range(1, 41)} | {101: (100,), 102: (100,)}
+    assert forest_roots(links.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates(documents, texts, words):
     got = by_id(near_duplicates.near_duplicates(documents, words), "n_shingles", "component_id", "kept")
