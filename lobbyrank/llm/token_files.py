@@ -39,6 +39,7 @@ NO_ID = -(1 << 63)
 CACHED_WORDS = 450_000
 # The published split pattern of byte-level BPE vocabularies.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PLAIN_ENDS = {".", ",", ";", ":", "!", "?"}  # a piece of their own after letters
 _SPACE = re.compile(r" (?=\S)")
 _WIDE = re.compile(r" (?:\s|$)")
 
@@ -93,24 +94,31 @@ class Encoder(dict):
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(self.LETTERS)
+        if piece.isascii() and piece.isprintable():
+            letters = piece.replace(" ", chr(self.LETTERS[32]))
+        else:
+            letters = piece.encode().decode("latin-1").translate(self.LETTERS)
         ids = [t.id for t in self.model.tokenize(letters)]
-        self.pieces[piece] = found = struct.pack(f"<{len(ids)}I", *ids)
-        return found
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _pieces(self, text: str) -> bytes:
         if max(text) >= "\u0250":  # scripts on which versions of Unicode may differ
             return self._whole(text)
-        if text[1:].isalpha() and text[0] == " ":
-            split = (text,)
-        elif text[1:-1].isalpha() and text[0] == " " and text[-1] in ".,":
-            split = text[:-1], text[-1]
-        else:
-            split = SPLIT.findall(text)
-        return b"".join([self.pieces.get(p) or self._piece(p) for p in split])
+        found = []
+        for p in SPLIT.findall(text):
+            if p not in self.pieces:
+                self.pieces[p] = self._piece(p)
+            found.append(self.pieces[p])
+        return b"".join(found)
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = ids = self._pieces(" " + word)
+        if word.isalpha() and (word.isascii() or max(word) < "\u0250"):
+            ids = self._piece(" " + word)
+        elif word[-1:] in PLAIN_ENDS and word[:-1].isalpha():
+            ids = self[word[:-1]] + self._pieces(word[-1])
+        else:
+            ids = self._pieces(" " + word)
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
