@@ -89,16 +89,25 @@ def fit_votes(documents: DataFrame, labels: DataFrame) -> VoteModel | None:
 
     text = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = join_checked(text, picked, "doc_id", "inner").select("doc_id", "label", "text").mapInArrow(
-        count, "doc_id long, label int, counts binary").orderBy("doc_id").collect()
-    if not rows:
+        count, "doc_id long, label int, counts binary").orderBy("doc_id").toArrow()
+    if not rows.num_rows:
         return None
-    counts = np.stack([np.frombuffer(r["counts"], np.uint16) for r in rows]).astype(np.float32)
-    votes = np.array([r["label"] for r in rows], float)
-    idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
-    weighted = unit(np.log1p(counts) * idf)
-    basis = range_basis(lambda x: weighted.T @ (weighted @ x), SEQUENCES + PARTS, RANK)
+    # The counts stay as narrow as they came; only a block of them at a time becomes real numbers.
+    blocks = [np.frombuffer(b"".join(batch["counts"].to_pylist()), np.uint16).reshape(batch.num_rows, -1)
+              for batch in rows.to_batches(_ROWS)]
+    votes = rows["label"].to_numpy().astype(float)
+    del rows
+    holders = sum((b > 0).sum(axis=0) for b in blocks)
+    idf = np.log((1 + len(votes)) / (1 + holders)).astype(np.float32) + 0.1
+
+    def times_gram(x: np.ndarray) -> np.ndarray:
+        x = x.astype(np.float32)
+        weighted = (unit(np.log1p(b.astype(np.float32)) * idf) for b in blocks)
+        return sum((w.T @ (w @ x)).astype(np.float64) for w in weighted)
+
+    basis = range_basis(times_gram, SEQUENCES + PARTS, RANK)
     model = VoteModel((idf[:, None] * basis).astype(np.float32), np.empty(0), votes, votes.mean())
-    model.vectors = model.latent(counts).astype(np.float32)
+    model.vectors = np.concatenate([model.latent(b.astype(np.float32)) for b in blocks]).astype(np.float32)
     return model
 
 
