@@ -26,6 +26,7 @@ from lobbyrank.session import cut_lineage
 
 TREES = 24
 NEIGHBOURS = 8  # rows before a document in a sorted order that are its candidates
+MEMBERS_BROADCAST = 100_000  # rows of four numbers; the driver holds several copies of them
 _LANES = 4  # signature values of 16 bits in one long
 _SEEDS = mix(np.arange(1, 2 * TREES * _LANES + 1, dtype=np.uint64)).astype(np.uint32)
 _XOR, _TIMES = _SEEDS[::2], _SEEDS[1::2] | np.uint32(1)
@@ -194,7 +195,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     member = (firsts.drop("signature").join(tree.toDF("class_id", "root"), "class_id", "left")
               .withColumn("root", F.coalesce("root", "class_id")).join(groups, "root", "left")
               .select(*key, F.coalesce("component_id", "root").alias("component_id")))
-    result = join_checked(sketches.drop("signature"), cut_lineage(member), key, "left")
+    result = join_checked(sketches.drop("signature"), cut_lineage(member), key, "left",
+                          max_rows=MEMBERS_BROADCAST)
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"),
                          F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
