@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbyrank.llm.common import as_long, join_checked, mix, text_slices, word_hashes
+from lobbyrank.llm.common import as_long, forget_finished_jobs, join_checked, mix, text_slices, word_hashes
 from lobbyrank.llm.components import connected_components, forest_roots
 from lobbyrank.session import cut_lineage
 
@@ -182,15 +182,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     classes = firsts.select(F.col("class_id").alias("doc_id"), "signature")
 
     near = cut_lineage(likely(forest_candidates(classes), classes, percent / 100 - 0.19))
+    forget_finished_jobs(docs.sparkSession)
     strongest = near.groupBy("b").agg(F.max_by("a", F.struct("strength", -F.col("a"))).alias("a"))
     # Every document has at most one confirmed link to a smaller id, so these links form trees.
     tree = forest_roots(cut_lineage(confirm(docs, strongest.select("a", "b"), words, percent)))
+    forget_finished_jobs(docs.sparkSession)
     open_pairs = cut_lineage(
         near.select("a", "b").join(tree.toDF("a", "root_a"), "a", "left")
         .join(tree.toDF("b", "root_b"), "b", "left")
         .withColumns({f"root_{x}": F.coalesce(f"root_{x}", x) for x in "ab"})
         .where("root_a <> root_b").join(strongest.select("a", "b"), ["a", "b"], "left_anti"))
     links = confirm(docs, open_pairs, words, percent).select("root_a", "root_b").distinct()
+    forget_finished_jobs(docs.sparkSession)
     groups = cut_lineage(connected_components(links.toDF("a", "b"))).toDF("root", "component_id")
     member = (firsts.drop("signature").join(tree.toDF("class_id", "root"), "class_id", "left")
               .withColumn("root", F.coalesce("root", "class_id")).join(groups, "root", "left")
