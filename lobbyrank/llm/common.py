@@ -3,7 +3,6 @@ hashing on Arrow columns."""
 
 from __future__ import annotations
 
-import gc
 import re
 import tempfile
 import zipfile
@@ -57,13 +56,6 @@ def join_checked(left: DataFrame, small: DataFrame, on: str | list[str], how: st
     return left.join(F.broadcast(small) if few else small, on, how)
 
 
-def forget_finished_jobs(spark: SparkSession) -> None:
-    """Collect the driver's garbage.  Spark removes the shuffle files and broadcasts of ended jobs only
-    once their handles are collected, which a driver that runs many small jobs puts off for long."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def open_store(path: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a path or URI and the path within it.  Folders written on a cluster must
     be in storage that all executors share."""
