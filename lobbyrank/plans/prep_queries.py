@@ -12,7 +12,8 @@ from lobbyrank.operators.numbering import dense_number
 from lobbyrank.operators.prepare import number_records, replicate_block
 from lobbyrank.plans.tables import player_queue, table
 from lobbyrank.session import work_dir
-from lobbyrank.sources.text import write_queue_text
+from lobbyrank.sources.raw import queue_from_upload_lines
+from lobbyrank.sources.text import write_lines, write_queue_text
 
 COPIES = 2000
 BLOCK = 1000
@@ -36,6 +37,17 @@ def prepare_queue(spark: SparkSession, folder: str, copies: int = COPIES, block:
     return queue
 
 
+def queue_from_uploads(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Uploaded CSV files turned into queue text: headers dropped, records numbered in file order.
+    Writes the queue's lines and the quarantined ones under ``out_dir`` (a fresh folder under the
+    checkpoint folder by default)."""
+    out_dir = out_dir or work_dir(spark, "uploads")
+    queue, quarantine = queue_from_upload_lines(table(spark, folder, "upload_lines"))
+    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    write_lines(queue, f"{out_dir}/queue")
+    return queue
+
+
 def replicate_queue(spark: SparkSession, folder: str, copies: int = COPIES,
                     block: int = BLOCK) -> DataFrame:
     """A queue enlarged for load tests: its first block of entries in whole copies with fresh

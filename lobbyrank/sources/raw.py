@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbyrank.functions.columns import RECORD_FIELDS
-from lobbyrank.sources.text import read_lines
+from lobbyrank.functions.columns import RECORD_FIELDS, is_decimal
+from lobbyrank.operators.numbering import dense_number
+from lobbyrank.sources.text import MISSING_HOURS, read_lines
 
 
 def parse_raw_lines(lines: DataFrame) -> DataFrame:
@@ -39,3 +40,27 @@ def read_raw_player_files(spark: SparkSession, path: str, header_lines: int = 1)
     without each file's first ``header_lines`` lines.  Line numbers stay those of the file."""
     rows = parse_raw_lines(read_lines(spark, path))
     return rows.where(F.col("line_no") > F.lit(int(header_lines)))
+
+
+def queue_from_upload_lines(lines: DataFrame, header_lines: int = 1) -> tuple[DataFrame, DataFrame]:
+    """(queue, quarantine) from the lines (file_name, line_no, line) of upload files.
+
+    The queue has one row per record, numbered in file order: ``priority``, ``file_name``,
+    ``line_no`` and ``line``, the record's text followed by its priority, which the queue text reader
+    accepts.  Header lines and empty lines are dropped.  Lines with another number of fields
+    or with a matching attribute that is no number go to the quarantine: ``file_name``, ``line_no``,
+    ``reason`` and ``line``."""
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    fields = F.split("line", ",", -1)
+    hours = F.get(fields, 4)
+    reason = F.when(F.size(fields) != len(RECORD_FIELDS), "bad_field_count").when(
+        ~is_decimal(F.get(fields, 1)) | ~is_decimal(F.get(fields, 13))
+        | ~(is_decimal(hours) | (hours == "") | (hours == MISSING_HOURS)), "bad_value")
+    checked = (lines.where(F.col("line_no") > F.lit(int(header_lines)))
+               .select("file_name", "line_no", text.alias("line")).where("line <> ''")
+               .withColumn("reason", reason))
+    records = dense_number(checked.where("reason is null").drop("reason"), ["file_name", "line_no"],
+                           "priority")
+    queue = records.select("priority", "file_name", "line_no",
+                           F.concat_ws(",", "line", F.col("priority").cast("string")).alias("line"))
+    return queue, checked.where("reason is not null").select("file_name", "line_no", "reason", "line")

@@ -13,7 +13,15 @@ from lobbyrank.functions.columns import RECORD_FIELDS
 from lobbyrank.operators.features import project_features, queue_buckets
 from lobbyrank.operators.numbering import dense_number
 from lobbyrank.operators.queue import compact_priorities
-from lobbyrank.sources.text import classify_queue_lines, queue_from_lines, read_queue_text, write_queue_text
+from lobbyrank.sources.raw import queue_from_upload_lines
+from lobbyrank.sources.text import (
+    classify_queue_lines,
+    queue_from_lines,
+    read_lines,
+    read_queue_text,
+    write_lines,
+    write_queue_text,
+)
 
 from conftest import queue_frame
 
@@ -123,3 +131,24 @@ def test_compaction_with_many_removed(spark):
     rs = sorted(set(removed))
     want = {p: p - bisect.bisect_left(rs, p) for p in prios if p not in set(removed)}
     assert got == want
+
+
+def test_queue_from_upload_files(spark, tmp_path):
+    """Files made up for the test: bad lines are set aside, the rest is readable queue text."""
+    record = lambda game, league="3", hours="10", ping="40": ",".join(
+        [game, league, "a", "b", hours, *"cdefghij", ping, *"klmnop"])
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(
+        "header\n" + record("1") + "\r\n\n" + record("2", league="NaN") + "\n" + record("3", hours="") + "\n")
+    (tmp_path / "in" / "b.csv").write_text(
+        record("9") + "\n" + record("4", hours='"?"') + "\nshort,line\n" + record("1") + "\n")
+    queue, bad = queue_from_upload_lines(read_lines(spark, str(tmp_path / "in")))
+    rows = queue.orderBy("priority").collect()
+    assert [(r["priority"], r["line_no"], r["line"]) for r in rows] == [
+        (0, 2, record("1") + ",0"), (1, 5, record("3", hours="") + ",1"),
+        (2, 2, record("4", hours='"?"') + ",2"), (3, 4, record("1") + ",3")]
+    assert sorted((r["line_no"], r["reason"]) for r in bad.collect()) == [
+        (3, "bad_field_count"), (4, "bad_value")]
+    write_lines(queue, str(tmp_path / "out"))
+    entries, rejected = read_queue_text(spark, str(tmp_path / "out"))
+    assert (entries.count(), rejected.count()) == (4, 0)
