@@ -76,6 +76,21 @@ def test_near_duplicates(documents, texts, words):
     assert got == expected.near_duplicates(texts, words)
 
 
+def test_near_duplicates_within_a_template_family(spark):
+    """Pairs just over the threshold among many documents just under it.  All texts are made up."""
+    share_package(spark)
+    rng = random.Random(3)
+    template = [f"t{i}" for i in range(300)]
+    fresh = lambda n: [f"f{rng.getrandbits(60)}" for _ in range(n)]
+    docs = {}
+    for i in range(600):
+        own = fresh(10)
+        docs[i], docs[i + 600] = (" ".join(template + own + fresh(33)) for _ in range(2))
+    df = spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(5)
+    got = by_id(near_duplicates.near_duplicates(df), "component_id")
+    assert got == {i: (i % 600,) for i in docs}
+
+
 def test_repeated_passages(documents, texts):
     got = by_id(repeated_passages.remove_repeated_passages(documents), "n_words", "n_removed",
                 "kept_sha256")
