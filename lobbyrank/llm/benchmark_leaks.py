@@ -3,7 +3,8 @@
 Documents are read as overlapping passages.  Three passes over them count the benchmark's
 terms, decompose the TF-IDF matrix of all passages (a randomised SVD whose products are
 summed over tasks), and compare each passage with every item by cosine in the latent space.  What is
-similar enough is checked word by word: the longest common subsequence must cover most of the item,
+similar enough is checked word by word.  Items longer than a passage are also compared in parts of
+its length, since a passage holds too little of them to resemble the whole.  In the check, the longest common subsequence must cover most of the item,
 and most of its answer."""
 
 from __future__ import annotations
@@ -97,6 +98,12 @@ class Item:
     words: np.ndarray
     answer: np.ndarray  # places of the answer's words in ``words``
 
+    def parts(self) -> list[np.ndarray]:
+        """The whole item and, if it is longer than a passage, parts of that length that overlap."""
+        last = len(self.words) - 2 * STEP
+        starts = [*range(0, last, STEP), last] if last > 0 else []
+        return [self.words, *(self.words[at:at + 2 * STEP] for at in starts)]
+
     def leaked_into(self, text: np.ndarray) -> float:
         """The share of the item's words in the text, in order and close together, if it and the
         answer's share suffice, else 0."""
@@ -160,6 +167,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _search(docs: DataFrame, items: list[Item]) -> DataFrame:
     terms = Terms(np.concatenate([i.words for i in items]))
+    parts = [(at, part) for at, i in enumerate(items) for part in i.parts()]
+    item_of = np.array([at for at, _ in parts])
 
     def frequencies(texts: pa.Array) -> np.ndarray:
         hashes, offsets = _words(texts)
@@ -170,10 +179,10 @@ def _search(docs: DataFrame, items: list[Item]) -> DataFrame:
 
     counted = _summed(docs, frequencies)
     passages, counted = max(counted[-1], 1), counted[:-1]
-    # Common words are left out, but never the rarest third of an item's words.
+    # Common words are left out, but never the rarest third of a part's words.
     telling = counted <= COMMON_SHARE * passages
-    for i in items:
-        own = np.unique(terms.numbers(i.words))
+    for _, part in parts:
+        own = np.unique(terms.numbers(part))
         telling[own[np.argsort(counted[own], kind="stable")[:max(3, len(own) // 3)]]] = True
     weight = np.log((2 + passages) / (1 + counted[telling]))
     terms = Terms(terms.words[telling])
@@ -201,7 +210,7 @@ def _search(docs: DataFrame, items: list[Item]) -> DataFrame:
 
     basis = range_basis(times_gram, width, min(RANK, width), rounds=1)
     weighted = (weight[:, None] * basis).astype(np.float32)
-    known = [np.unique(terms.numbers(i.words)) for i in items]
+    known = [np.unique(terms.numbers(part)) for _, part in parts]
     vectors = unit(np.stack([weighted[k[k >= 0]].sum(axis=0) for k in known])).T
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,8 +218,9 @@ def _search(docs: DataFrame, items: list[Item]) -> DataFrame:
             passage, term, count, doc, start = passage_terms(batch["text"], terms)
             similar = unit(latent(passage, term, count, weighted)) @ vectors >= SIMILAR
             rows = {}
-            at, item = np.nonzero(similar)
+            at, part = np.nonzero(similar)
             if len(at):
+                at, item = np.unique([at, item_of[part]], axis=1)
                 hashes, offsets = _words(batch["text"])
                 for p, i in zip(at.tolist(), item.tolist()):
                     n = len(items[i].words)

@@ -231,3 +231,17 @@ def test_benchmark_leaks(spark, documents, texts):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1000, 0), (1001, 1), (1002, 2)}
     assert benchmark_leaks.find_leaks(docs, benchmark.limit(0)).count() == 0
     assert benchmark_leaks.find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_long_benchmark_items(spark):
+    """Copies of items many passages long.  All texts are made up."""
+    share_package(spark)
+    rng = random.Random(4)
+    make = lambda n: " ".join(f"v{rng.randrange(3000)}" for _ in range(n))
+    items = {i: make(n) for i, n in enumerate([20, 150, 200, 300, 300, 600])}
+    docs = [(i, f"{make(70 + i)} {items[i]} {make(90)}") for i in items]
+    docs += [(i, make(400)) for i in range(100, 400)]
+    found = benchmark_leaks.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in items}
