@@ -29,6 +29,7 @@ class UrlRule:
 
 RULES = (UrlRule("net", "/", "block"), UrlRule("example.net", "/en/", "allow"),
          UrlRule("example.com", "/de/", "block"), UrlRule("org", "/fr/", "allow"))
+STEPS_AT_ONCE = 4  # before the plan is cut and the scores are tested
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -69,20 +70,35 @@ def host_links(pages: DataFrame) -> DataFrame:
         "src", "dst").agg(F.count("*").cast("double").alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float, unsettled: float = 1e-6,
+           most_steps: int = 1000) -> DataFrame:
     """Personalised PageRank of several kinds at once: ``links`` (kind, src, dst, share) with shares
     that sum to 1 over a source, ``seeds`` (kind, host, seed) that sum to 1 over a kind.  Returns
-    (kind, host, score)."""
-    start = seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("score"))
-    scores = seeds.select("kind", "host", F.col("seed").alias("score"))
-    for _ in range(steps):
-        moved = scores.withColumnRenamed("host", "src").join(links, ["kind", "src"]).select(
-            "kind", F.col("dst").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-        scores = moved.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-    return scores
-
-
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, steps: int = 8,
+    (kind, host, score).
+
+    Each step adds what arrives over one more link.  The steps end when all later ones together can
+    add at most ``unsettled`` to the sum of all scores, and no further host is reached.  If that takes
+    more than ``most_steps``, an error is raised."""
+    first = (F.col("seed") * (1 - damping))
+    scores = seeds.select("kind", "host", first.alias("score"), first.alias("new"))
+    reached = -1
+    for _ in range(0, most_steps, STEPS_AT_ONCE):
+        for _ in range(STEPS_AT_ONCE):
+            moved = scores.where("new > 0").withColumnRenamed("host", "src").join(
+                links, ["kind", "src"]).select(
+                "kind", F.col("dst").alias("host"), (damping * F.col("new") * F.col("share")).alias("new"))
+            scores = scores.select("kind", "host", "score", F.lit(0.0).alias("new")).union(
+                moved.select("kind", "host", "new", "new")).groupBy("kind", "host").agg(
+                F.sum("score").alias("score"), F.sum("new").alias("new"))
+        scores = cut_lineage(scores)
+        now = scores.agg(F.count("*").alias("hosts"), F.sum("new").alias("new")).first()
+        if now.hosts == reached and (now.new or 0.0) * damping <= unsettled * (1 - damping):
+            return scores.drop("new")
+        reached = now.hosts
+    raise RuntimeError(f"trust did not settle within {most_steps} steps")
+
+
+def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES,
                damping: float = 0.85, tolerance: float = 1.0) -> DataFrame:
     """Judge every row of ``pages`` (page_id, url, html).  Returns ``page_id``, ``host``, ``path``,
     ``rule`` (the longest that fits, else null), ``verdict`` (the rule's, else by the host's scores),
@@ -109,7 +125,7 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, steps: int
         "kind", "host", (F.col("n") / F.col("all")).alias("seed")))
 
     part = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0))
-    scores = cut_lineage(spread(shares, seeds, steps, damping).groupBy("host").agg(
+    scores = cut_lineage(spread(shares, seeds, damping).groupBy("host").agg(
         part("allow").alias("trust"), part("block").alias("distrust")))
     judged = join_checked(ruled.drop("html"), scores, "host", "left").fillna(
         0.0, ["trust", "distrust"])

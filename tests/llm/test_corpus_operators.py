@@ -164,6 +164,16 @@ def test_url_rules_and_trust(spark):
         "allow", "allow", "allow", "block", "block", "allow"]
 
 
+def test_trust_settles_on_long_chains(spark):
+    chain = [(i, f"http://h{i}.com/", f'<a href="http://h{i + 1}.com/">') for i in range(30)]
+    pages = chain + [(30, "http://h30.com/", '<a href="http://evil.net/">'), (31, "http://evil.net/", None)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = link_trust.judge_urls(df).collect()
+    assert {r.verdict for r in rows} == {"block"}
+    for r in rows:  # one link each, so the share that arrives falls by the damping at every link
+        assert r.distrust == pytest.approx(0.15 * 0.85 ** (31 - r.page_id), rel=1e-6)
+
+
 def test_nearest_vectors(spark):
     share_package(spark)
     rng = np.random.default_rng(0)
