@@ -55,12 +55,12 @@ def fitting_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Colu
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Links (src, dst, n) between different hosts: absolute links in the html, and one each way
+    """Links (src, dst, n) between different hosts: links in the html that name a host, and one each way
     between a host and the domain above it (not a top-level one), as both have one owner."""
     targets = F.array_distinct(F.regexp_extract_all(
-        F.coalesce("html", F.lit("")), F.lit(r"(?i)href\s*=\s*[\"']?([a-z][a-z0-9+.-]*://[^\"'\s>]+)"), 1))
+        F.coalesce("html", F.lit("")), F.lit(r"(?i)href\s*=\s*[\"']?((?:[a-z][a-z0-9+.-]*:)?//[^\"'\s>]+)"), 1))
     linked = pages.select(F.col("host").alias("src"), F.explode(targets).alias("url")).select(
-        "src", host_of(F.col("url")).alias("dst"))
+        "src", host_of(F.regexp_replace("url", "^//", "http://")).alias("dst"))
     above = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
     family = pages.select("host").distinct().select("host", above.alias("up"))
     family = family.select(F.explode(F.array(F.struct(F.col("host").alias("src"), F.col("up").alias("dst")),

@@ -164,6 +164,12 @@ def test_url_rules_and_trust(spark):
         "allow", "allow", "allow", "block", "block", "allow"]
 
 
+def test_links_without_a_scheme(spark):
+    html = '<a href="//b.com/x?u=http://c.com/"> <a href="/d.com/"> <a href=http://e.com>'
+    links = link_trust.host_links(spark.createDataFrame([("a.com", html)], "host string, html string"))
+    assert {(r.src, r.dst) for r in links.collect()} == {("a.com", "b.com"), ("a.com", "e.com")}
+
+
 def test_trust_settles_on_long_chains(spark):
     chain = [(i, f"http://h{i}.com/", f'<a href="http://h{i + 1}.com/">') for i in range(30)]
     pages = chain + [(30, "http://h30.com/", '<a href="http://evil.net/">'), (31, "http://evil.net/", None)]
