@@ -37,7 +37,8 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 RULES = BASE_RULES + (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]+-----END [A-Z ]*PRIVATE KEY-----",
+    Rule("private_key", r"(?s:-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:(?!-----BEGIN ).)+?"
+                        r"-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----)",
          hints=("private key",)),
 )
 _FOUND = "array<struct<kind:string,start:int,end:int>>"

@@ -114,6 +114,16 @@ def test_secrets_and_ledger(spark, tmp_path):
         assert spark.read.parquet(ledger).count() == 5
 
 
+def test_private_keys_with_headers():
+    # Made-up keys.
+    pem = ("-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A\n\n"
+           "Zm9v\n-----END RSA PRIVATE KEY-----")
+    pgp = "-----BEGIN PGP PRIVATE KEY BLOCK-----\n\nZm9v\n=Zm9v\n-----END PGP PRIVATE KEY BLOCK-----"
+    text = f"-----BEGIN PRIVATE KEY----- cut off\n{pem}\n{pgp}"
+    found = [text[a:b] for kind, a, b in secret_ledger.find_secrets(text) if kind == "private_key"]
+    assert found == [pem, pgp]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 11, 16, 17, 24, 31])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001).astype(np.uint32)
