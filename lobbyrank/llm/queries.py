@@ -13,9 +13,11 @@ from lobbyrank.llm import (
     link_trust,
     near_duplicates,
     quality_votes,
+    repeated_lines,
     repeated_passages,
     secret_ledger,
     source_mixing,
+    token_alignment,
     token_files,
     vector_search,
     web_archives,
@@ -24,9 +26,9 @@ from lobbyrank.llm.common import load
 from lobbyrank.session import work_dir
 
 
-def tokenizer_path() -> str:
-    """The vocabulary file, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -109,3 +111,17 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     kept_sha256)."""
     return repeated_passages.remove_repeated_passages(load(spark, folder, "documents")).drop(
         "kept_text")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document: (doc_id, n_a, n_b, n_groups,
+    n_links, n_best, count_sum, groups_sha256)."""
+    return token_alignment.align_tokenizers(
+        load(spark, folder, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that many others have: (doc_id, n_lines, n_dropped,
+    kept_sha256)."""
+    return repeated_lines.drop_repeated_lines(load(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
