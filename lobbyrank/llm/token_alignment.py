@@ -23,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from lobbyrank.llm.common import text_slices
-from lobbyrank.llm.token_files import Encoder
+from lobbyrank.llm.token_files import SPLIT, Encoder
 from lobbyrank.session import cut_lineage
 
 # Token pairs (24 bytes each) that every task may hold; beyond it, documents are joined with them.
@@ -35,7 +36,6 @@ HELD_PAIRS = 4_000_000
 REMEMBERED = 36_000_000
 PAIR = 1 << 32  # a pair of ids as one number: a * PAIR + b
 
-_WIDE = re.compile(r"\s\s|^\s|\s$")
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -43,7 +43,7 @@ _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 def pieces(text: str) -> list[str]:
     """A text cut before each space or line break that follows a visible character.  A piece's one
     leading space is left out; a text starts as if after a space."""
-    if not _WIDE.search(text):
+    if " ".join(text.split()) == text.replace("\n", " "):  # no wider or other white space
         return text.replace("\n", " \n").split(" ")
     cut = _CUT.split(" " + text)
     return [p if p[1:2].isspace() or p[0] != " " else p[1:] for p in cut]
@@ -102,19 +102,42 @@ class Aligner:
         self.a = Tokenizer.from_file(byte_bpe)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=piece_bpe)
+        own = json.loads(self.a.to_str())
         octet = {**{chr(i): i for i in range(256)}, **{chr(c): b for b, c in Encoder.LETTERS.items()}}
-        vocabulary = {i: t for t, i in self.a.get_vocab().items()}
-        self.a_bytes = [bytes(octet[c] for c in vocabulary.get(i, "")) if all(
-            c in octet for c in vocabulary.get(i, "")) else b"" for i in range(max(vocabulary) + 1)]
+        self.a_bytes = [b""] * self.a.get_vocab_size()
+        for token, i in own["model"]["vocab"].items():
+            if i not in {t["id"] for t in own["added_tokens"]} and set(token) <= octet.keys():
+                self.a_bytes[i] = bytes(map(octet.__getitem__, token))
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
-        own = json.loads(self.a.to_str())["pre_tokenizer"] or {}
-        self.by_piece = own.get("type") == "ByteLevel" and own.get("use_regex", True) and not any(
+        split = own["pre_tokenizer"] or {}
+        self.by_piece = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not any(
             re.search(rb"[^\s][ \n]", p) for p in self.b_bytes)
+        # Where merged tokens are numbered in the order of merging, another encoder does the same faster.
+        merged = [self.a.token_to_id("".join(m if isinstance(m, list) else m.split(" ")))
+                  for m in own["model"]["merges"]]
+        self.fast_a = Encoding(
+            "pieces", pat_str=SPLIT.pattern, special_tokens={},
+            mergeable_ranks={t: i for i, t in enumerate(self.a_bytes) if t},
+        ) if self.by_piece and not own["normalizer"] and merged == sorted(merged) else None
+        self.first = self.b.encode("x")
         self.a_sizes = np.array([len(t) for t in self.a_bytes])
         self.b_sizes = np.array([len(t) for t in self.b_bytes])
         self.clear()
 
+    def _encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of both sides for consecutive parts of a text."""
+        text = "".join(parts)
+        a = self.fast_a.encode_ordinary(text) if self.fast_a else self.a.encode(
+            text, add_special_tokens=False).ids
+        if not self.by_piece:
+            return np.array(a, np.int64), np.array(self.b.encode(text[1:]), np.int64)
+        # The second side is faster on short texts; each starts with the same first word.
+        runs = ["x" + "".join(parts[i:i + 300]) for i in range(1, len(parts), 300)]
+        found = self.b.encode(runs)
+        return np.array(a, np.int64), np.array(
+            self.first + [i for ids in found for i in ids[len(self.first):]], np.int64)
+
     def clear(self) -> None:
         self.index: dict[str, int] = {}
         self.written: list[str] = []
@@ -147,8 +170,7 @@ class Aligner:
             parts = ["", parts[1]]
         text = "".join(parts)
         data = text.encode()
-        a = np.array(self.a.encode(text, add_special_tokens=False).ids, np.int64)
-        b = np.array(self.b.encode(text[1:]), np.int64)
+        a, b = self._encode(parts)
         if b"".join(map(self.a_bytes.__getitem__, a.tolist())) != data or b"".join(
                 map(self.b_bytes.__getitem__, b.tolist())) != data:
             if len(keys) == 1:
@@ -191,9 +213,13 @@ class Aligner:
         texts).  Empty texts have none."""
         cut = [self.cut(t) if t else [] for t in texts]
         found = [p for c in cut for p in c]
-        if new := set(found).difference(self.index):
-            self.learn(new)
-        return (np.fromiter(map(self.index.__getitem__, found), np.int64, len(found)),
+        numbers = list(map(self.index.get, found))
+        if None in numbers:
+            new = [i for i, n in enumerate(numbers) if n is None]
+            self.learn({found[i] for i in new})
+            for i in new:
+                numbers[i] = self.index[found[i]]
+        return (np.array(numbers, np.int64),
                 np.concatenate([[0], np.cumsum([len(c) for c in cut], dtype=np.int64)]))
 
     def scores(self, pairs: tuple[str, np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
