@@ -38,15 +38,15 @@ def nearest_bucket(value: Column, width: float) -> Column:
 
 
 def feature_value(c: Column, name: str, missing_token: str | None) -> Column:
-    """A record field read as a double.  With a missing token, null, empty text (as which files
-    hold a null) and the exact token read as 0.0; without one, null fails the job.  Any other text that is not a number fails the job,
-    whether or not the session casts in ANSI mode."""
+    """A record field read as a double.  With a missing token, null and the exact token read
+    as 0.0; without one, null fails the job.  Any other text that is not a number fails the job, empty
+    text included, whether or not the session casts in ANSI mode."""
     number = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
     number = F.when(F.abs(number) < float("inf"), number)
     bad = F.raise_error(F.concat(F.lit(f"{name} is not a number: "), c)).cast("double")
     checked = F.when(number.isNull(), bad).otherwise(number)
     if missing_token is not None:
-        return F.when(c.isNull() | c.isin("", missing_token), F.lit(0.0)).otherwise(checked)
+        return F.when(c.isNull() | (c == missing_token), F.lit(0.0)).otherwise(checked)
     return F.when(c.isNull(), F.raise_error(F.lit(f"{name} is null")).cast("double")).otherwise(
         checked)
 

@@ -6,9 +6,9 @@
   ``1 / accuracy``; the returned values are values of the data.
 * Frequent accounts: a frequent-items sketch (``approx_top_k_accumulate``) tracking many more
   items than are reported, built per task and merged.
-* Walk scores: the class walk with small state rows dropped.  Each step drops rows whose mass is
-  below ``budget / (steps * nodes)``, so the total dropped mass, which bounds the L1 error of all
-  estimates, stays within ``budget``; estimates never exceed the exact scores.
+* Walk scores: the walk with buckets of little mass dropped, so that the total dropped mass, which
+  bounds the L1 error of all estimates, stays within ``budget``; estimates never exceed the exact
+  scores.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbyrank.operators.graph import CLASS
-from lobbyrank.operators.walk import RESTART, QueueGraph
+from lobbyrank.operators.walk import QueueGraph
 
 
 def distinct_accounts_per_bucket(membership_with_accounts: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -46,21 +45,16 @@ def frequent_accounts(queue: DataFrame, report: int = 200, tracked: int = 65536)
     return top.select(F.col("item").alias("game_id"), F.col("count").cast("bigint").alias("entries"))
 
 
-def pruned_walk(graph: QueueGraph, seeds: DataFrame, budget: float,
-                steps: int | None = None) -> DataFrame:
-    """The class walk of :meth:`QueueGraph.walk` with rows of mass below
-    ``budget / (steps * nodes)`` dropped after every step (a class row's mass is its score times
-    its size).  Returns (seed, kind, key, score) like the exact walk."""
-    steps = graph.config.iterations if steps is None else int(steps)
-    nodes = graph.classes.count() + graph.edges.where(
-        (F.col("kind") != CLASS) & (F.col("kind") != RESTART)).select("kind", "key").distinct().count()
-    floor = float(budget) / (steps * max(nodes, 1))
-    sizes = graph.classes.select(F.lit(CLASS).alias("kind"), F.col("cls").alias("key"),
-                                 F.col("players").alias("_size"))
-    state = graph.start(seeds)
-    for _ in range(2, steps + 1):
-        state = graph.step(state)
-        mass = F.col("score") * F.coalesce(F.col("_size"), F.lit(1))
-        state = state.join(graph.small(sizes), ["kind", "key"], "left").where(
-            (mass >= F.lit(floor)) | (F.col("kind") == RESTART)).drop("_size")
-    return state.where(F.col("kind") != RESTART)
+def pruned_walk(graph: QueueGraph, seeds: DataFrame, budget: float) -> DataFrame:
+    """The walk of :meth:`QueueGraph.walk` without buckets of little mass: after every product, those
+    below an equal share of ``budget`` are dropped.  Returns (seed, kind, key, score) like the exact
+    walk."""
+    steps = graph.config.iterations
+    buckets = graph.products.select("kind", "key").distinct().count()
+    floor = float(budget) / (2 * steps * max(buckets, 1))
+    state = graph.start(seeds.join(graph.membership(), "cls"), steps)
+    for _ in range((steps - 1) // 2):
+        # Buckets where the restart enters stay, as they carry it on.
+        state = graph.step(state).where(
+            (F.greatest("held", "score") >= F.lit(floor)) | (F.col("restart") > 0))
+    return graph.scores(state)

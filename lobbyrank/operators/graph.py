@@ -73,27 +73,15 @@ def bucket_degrees(classes: DataFrame, config: MatchConfig) -> DataFrame:
     )
 
 
-def class_edges(classes: DataFrame, config: MatchConfig) -> DataFrame:
-    """The compressed walk graph (src_kind, src_key, dst_kind, dst_key, weight).
-
-    Class nodes (kind ``sig``) carry the score of one member; a class of ``c`` players sends
-    ``beta * weight * c`` of that score to each of its buckets, and a bucket of degree ``d`` sends
-    ``beta / d`` of its score to the per-member score of every class in it.
-    """
-    beta = float(config.beta)
-    cm = class_membership(classes, config)
-    deg = cm.groupBy("kind", "bucket").agg(F.sum("players").alias("degree"))
-    to_bucket = cm.select(
-        F.lit(CLASS).alias("src_kind"), F.col("cls").alias("src_key"),
-        F.col("kind").alias("dst_kind"), F.col("bucket").alias("dst_key"),
-        (F.lit(beta) * F.col("weight") * F.col("players")).alias("weight"),
-    )
-    to_class = cm.join(deg, ["kind", "bucket"]).select(
-        F.col("kind").alias("src_kind"), F.col("bucket").alias("src_key"),
-        F.lit(CLASS).alias("dst_kind"), F.col("cls").alias("dst_key"),
-        (F.lit(beta) / F.col("degree")).alias("weight"),
-    )
-    return to_bucket.unionByName(to_class)
+def shared_players(classes: DataFrame, config: MatchConfig) -> DataFrame:
+    """(kind, key, dst_kind, dst_key, players): how many players two buckets share, for every pair that
+    shares any.  A bucket shares all its players with itself."""
+    pairs = F.array(*[
+        F.struct(F.lit(a.kind).alias("kind"), F.col(f"{a.kind}_bucket").alias("key"),
+                 F.lit(b.kind).alias("dst_kind"), F.col(f"{b.kind}_bucket").alias("dst_key"))
+        for a in config.attributes for b in config.attributes])
+    return classes.select("players", F.inline(pairs)).groupBy("kind", "key", "dst_kind", "dst_key").agg(
+        F.sum("players").alias("players"))
 
 
 def player_edges(buckets: DataFrame, config: MatchConfig, degrees: DataFrame) -> DataFrame:

@@ -103,5 +103,5 @@ def answer_requests(graph: QueueGraph, requests: DataFrame) -> DataFrame:
         return requests.sparkSession.createDataFrame(
             [], "request_id long, rank int, priority long, score double")
     seeds = requests.select("seed").distinct().withColumn("cls", F.col("seed"))
-    scores = graph.walk(seeds)
+    scores = graph.target_scores(seeds)
     return multi_target_top(graph, scores, requests, n, int(k_max))

@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 
 from lobbyrank.config import MatchConfig
 from lobbyrank.operators.features import check_priorities
-from lobbyrank.operators.queue import log_frame, prepare_rounds, remaining_after, run_round
+from lobbyrank.operators.queue import (
+    compact_priorities,
+    log_frame,
+    matched_players,
+    prepare_rounds,
+    remaining_after,
+    run_round,
+)
 from lobbyrank.session import list_dir, write_marker
-from lobbyrank.sources.text import write_queue_text
+from lobbyrank.sources.text import append_match_group, write_queue_text
 
 LOG_SCHEMA = "round int, player_id long, is_head boolean, score double"
 COMMITS = "_commits"
@@ -44,7 +51,8 @@ def read_log(spark, log_path: str, upto: int | None = None) -> DataFrame:
     return log.where(F.col("round").isin(done)).select("round", "player_id", "is_head", "score")
 
 
-def _write_round(spark, rows, log_path: str, round_no: int) -> None:
+def write_round(spark, rows, log_path: str, round_no: int) -> None:
+    """Write a round's (round, player_id, is_head, score) rows to the log, then its commit marker."""
     (
         log_frame(spark, rows).coalesce(1).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -82,8 +90,32 @@ def match_rounds(queue: DataFrame, config: MatchConfig, rounds: int, log_path: s
                 log_frame(spark, group[:1]).write.mode("overwrite").option(
                     "partitionOverwriteMode", "dynamic").partitionBy("round").parquet(log_path)
             raise RoundStopped(f"stopped before committing round {round_no}")
-        _write_round(spark, group, log_path, round_no)
+        write_round(spark, group, log_path, round_no)
     if remaining_path is not None:
         gone = [int(r["player_id"]) for r in read_log(spark, log_path).select("player_id").collect()]
         write_queue_text(remaining_after(queue, gone), remaining_path)
     return read_log(spark, log_path)
+
+
+def fill_lobbies(queue: DataFrame, config: MatchConfig, rounds: int, folder: str) -> DataFrame:
+    """Fill one lobby a round with the head and its ``config.top`` best matches.  Returns one row per
+    entry: (priority, round, rank, score, new_priority), with rank 0 for the head.  Entries still waiting
+    have no round, rank or score, and those in a lobby no new priority.
+
+    ``folder`` gets each lobby's players as 20-field lines in ``matches/round=<n>`` and the remaining queue
+    as 21-field lines in ``remaining``."""
+    spark = queue.sparkSession
+    log = match_rounds(queue, config, rounds, f"{folder}/log", f"{folder}/remaining").collect()
+    left, ranked = queue.count(), []
+    for round_no in sorted({r["round"] for r in log}):
+        group = sorted((r for r in log if r["round"] == round_no), key=lambda r: (
+            not r["is_head"], -round((r["score"] or 0.0) * left, 9), r["player_id"]))
+        append_match_group(matched_players(queue, [r["player_id"] for r in group]),
+                           f"{folder}/matches", round_no)
+        ranked += [(r["player_id"], round_no, i, r["score"]) for i, r in enumerate(group)]
+        left -= len(group)
+    lobbies = spark.createDataFrame(ranked, "priority long, round int, rank int, score double")
+    return compact_priorities(queue.select("priority"), [r[0] for r in ranked], out="new_priority",
+                              column="priority").join(F.broadcast(lobbies), "priority", "left").select(
+        "priority", "round", "rank", "score",
+        F.when(F.col("round").isNull(), F.col("new_priority")).alias("new_priority"))

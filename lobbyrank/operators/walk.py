@@ -6,24 +6,26 @@ With target ``t``, restart probability ``1 - beta`` and bucket degrees ``deg``::
     q_k(b) = beta * w(b) * sum over players i in b of p_{k-1}(i)
     p_k(i) = beta * sum over buckets b of i of q_{k-1}(b) / deg(b)  +  (1 - beta) * [i = t]
 
-Players with the same combination of buckets get the same score (the target apart, which also
-holds the restart mass), so the walk runs on signature classes: a class node carries the score
-of one member, the compressed edges of :func:`lobbyrank.operators.graph.class_edges` carry the
-class sizes, and the restart enters as ``beta * w(b) * r_{k-1}`` on the target's own buckets with
-``r_0 = 1`` and ``r_k = 1 - beta`` after.  This is exact and turns a walk over N players into a
-walk over at most N, in practice a few hundred, classes; a class holding a third of the queue is
-one row.
-
-Many walks run at once: every state row carries a ``seed``, the id of the walk, and a seed's
-restart goes to the class of its target.  Targets in the same class share all scores of other
-players, so one walk per distinct target class answers every request on that class.
+Players only pass mass on between buckets, so the walk runs on buckets alone.  With
+``r(b) = beta * w(b)`` on the target's own buckets, and ``n(b, b')`` players in both buckets::
+
+    M(b, b') = beta^2 * w(b) * n(b, b') / deg(b')
+    q_1 = r,  q_2 = (1 - beta) * r,  q_{k+2} = M q_k + (1 - beta) * r
+
+Two steps are thus one product with a table whose size depends on the number of buckets, not of
+players: ten steps take four products.  Players with the same buckets, a signature class, have the
+same score (the target apart, which also holds the restart mass), so player scores are worked out once
+per class at the end.
+
+The result is linear in ``r``.  For many targets, one walk per bucket therefore serves all of them:
+a target's scores are the sum of those of its buckets.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobbyrank.config import MatchConfig
@@ -31,47 +33,37 @@ from lobbyrank.operators.features import queue_buckets
 from lobbyrank.operators.graph import (
     CLASS,
     PLAYER,
-    class_edges,
     class_membership,
+    shared_players,
     signature_classes,
 )
 from lobbyrank.session import cut_lineage
 
-RESTART = "restart"
-# Largest compressed edge table (rows) that is broadcast to every task; about 40 bytes a row.
-EDGE_BROADCAST_ROWS = 2_000_000
+# Largest class-level table (rows) that is broadcast to every task; about 40 bytes a row.
+CLASS_BROADCAST_ROWS = 2_000_000
 
 
 @dataclass
 class QueueGraph:
-    """The walk's view of one queue: entries with their class, the classes and the compressed
-    edges.  Classes and edges are small and reused by every step, so they are checkpointed once
-    (which also keeps them in few partitions)."""
+    """The walk's view of one queue: entries with their class, the classes, and the products between
+    buckets.  Classes and products are small and reused, so they are checkpointed once (which also
+    keeps them in few partitions)."""
 
     config: MatchConfig
-    buckets: DataFrame  # priority, <kind>_bucket...
     classes: DataFrame  # cls, players, <kind>_bucket...
-    entries: DataFrame  # priority, cls
-    edges: DataFrame    # kind, key, dst_kind, dst_key, weight
-
-    @classmethod
-    def classes_only(cls, queue: DataFrame, config: MatchConfig) -> "QueueGraph":
-        """Entries and classes of a queue without the edge table (for callers that build
-        graphs over reduced class counts themselves)."""
-        buckets = queue_buckets(queue, config)
-        classes = cut_lineage(signature_classes(buckets, config))
-        stats = classes.agg(F.count(F.lit(1)).alias("c"), F.sum("players").alias("n")).collect()[0]
-        graph = cls(config, buckets, classes, None, None)
-        graph.edge_rows = int(stats["c"]) * (3 * len(config.attributes) + 1)
-        graph.entry_count = int(stats["n"] or 0)
-        graph.entries = graph.classes_of(buckets)
-        return graph
+    entries: DataFrame | None  # priority, cls
+    class_rows: int  # links between classes and buckets, or an upper bound
+    entry_count: int | None = None
+    _products: DataFrame | None = None
+    _unit_walks: DataFrame | None = None
 
     @classmethod
     def build(cls, queue: DataFrame, config: MatchConfig) -> "QueueGraph":
         buckets = queue_buckets(queue, config)
         classes = cut_lineage(signature_classes(buckets, config))
-        graph = cls.from_classes(config, buckets, classes, None)
+        stats = classes.agg(F.count(F.lit(1)).alias("c"), F.sum("players").alias("n")).collect()[0]
+        graph = cls(config, classes, None, int(stats["c"]) * len(config.attributes),
+                    int(stats["n"] or 0))
         graph.entries = graph.classes_of(buckets)
         return graph
 
@@ -82,113 +74,132 @@ class QueueGraph:
         return buckets.join(self.small(self.classes.select("cls", *cols)), cols).select(
             "priority", "cls", *carry)
 
-    @classmethod
-    def from_classes(cls, config: MatchConfig, buckets: DataFrame, classes: DataFrame,
-                     entries: DataFrame, edge_rows: int | None = None,
-                     materialize: bool = True) -> "QueueGraph":
-        """A graph over a given class table, for example one whose counts were reduced by the
-        entries that earlier rounds removed.  ``edge_rows`` is a known upper bound of the edge
-        count (removals only shrink the graph); without it the edges are counted.  With
-        ``materialize`` off the edges stay a plan, for a graph that a single query walks once."""
-        beta = float(config.beta)
-        cm = class_membership(classes, config)
-        restart_edges = cm.select(
-            F.lit(RESTART).alias("kind"), F.col("cls").alias("key"),
-            F.col("kind").alias("dst_kind"), F.col("bucket").alias("dst_key"),
-            (F.lit(beta) * F.col("weight")).alias("weight"),
-        ).unionByName(classes.select(
-            F.lit(RESTART).alias("kind"), F.col("cls").alias("key"),
-            F.lit(RESTART).alias("dst_kind"), F.col("cls").alias("dst_key"),
-            F.lit(1.0).alias("weight"),
-        ))
-        edges = (
-            class_edges(classes, config)
-            .withColumnRenamed("src_kind", "kind")
-            .withColumnRenamed("src_key", "key")
-            .unionByName(restart_edges)
-        )
-        if materialize:
-            edges = cut_lineage(edges)
-        graph = cls(config, buckets, classes, entries, edges)
-        if edge_rows is None:
-            stats = classes.agg(F.count(F.lit(1)).alias("c"), F.sum("players").alias("n")).collect()[0]
-            # each class has one edge to and from each of its buckets, plus its restart node's
-            # edges to those buckets and to itself
-            edge_rows = int(stats["c"]) * (3 * len(config.attributes) + 1)
-            graph.entry_count = int(stats["n"] or 0)
-        graph.edge_rows = int(edge_rows)
-        return graph
-
-    edge_rows: int = 0
-    entry_count: int | None = None
-
     def size(self) -> int:
         """N, the number of entries (a sum over the class table)."""
         if self.entry_count is None:
             self.entry_count = int(self.classes.agg(F.sum("players")).collect()[0][0] or 0)
         return self.entry_count
 
-    def seed_buckets(self, seeds: DataFrame) -> DataFrame:
-        """(seed, kind, key, base): where each walk's restart enters, ``beta * weight`` on each
-        bucket of the target's class.  ``seeds`` holds (seed, cls)."""
-        cm = class_membership(self.classes, self.config).select("cls", "kind", "bucket", "weight")
-        return seeds.join(cm, "cls").select(
-            "seed", "kind", F.col("bucket").alias("key"),
-            (F.lit(float(self.config.beta)) * F.col("weight")).alias("base"),
-        )
-
-    def start(self, seeds: DataFrame) -> DataFrame:
-        """The state after step 1: ``beta * w(b)`` on the target's buckets, and the restart node
-        of each seed holding the ``1 - beta`` that every later step sends to the target.  The
-        state is hash-partitioned by seed once (adaptive execution sizes the partitions); every
-        later step keeps that partitioning."""
-        restart = 1.0 - float(self.config.beta)
-        first = self.seed_buckets(seeds).select(
-            "seed", "kind", "key", F.col("base").alias("score"))
-        restart_rows = seeds.select("seed", F.lit(RESTART).alias("kind"), F.col("cls").alias("key"),
-                                    F.lit(restart).alias("score"))
-        return first.unionByName(restart_rows).repartition("seed")
-
     def small(self, table: DataFrame) -> DataFrame:
-        """A class-level table (at most as many rows as the edge table), broadcast when the
-        counted edge table is within the limit; beyond it the join shuffles instead."""
-        if self.edge_rows <= EDGE_BROADCAST_ROWS:
-            return F.broadcast(table)
-        return table
+        """A class-level table, broadcast when the counted classes are within the limit; beyond it
+        the join shuffles instead."""
+        return F.broadcast(table) if self.class_rows <= CLASS_BROADCAST_ROWS else table
+
+    @property
+    def products(self) -> DataFrame:
+        """M: (kind, key, dst_kind, dst_key, weight, degree), where ``degree`` is the first bucket's."""
+        if self._products is None:
+            beta = float(self.config.beta)
+            weight = F.lit(0.0)
+            for a in self.config.attributes:
+                weight = F.when(F.col("dst_kind") == a.kind, F.lit(float(a.weight))).otherwise(weight)
+            degree = F.max("players").over(Window.partitionBy("kind", "key"))
+            self._products = cut_lineage(
+                shared_players(self.classes, self.config).withColumn("degree", degree).select(
+                    "kind", "key", "dst_kind", "dst_key", "degree",
+                    (F.lit(beta * beta) * weight * F.col("players") / F.col("degree")).alias("weight")))
+        return self._products
+
+    def membership(self) -> DataFrame:
+        """(cls, kind, key, base): each class with its buckets and ``beta * weight`` on them."""
+        return class_membership(self.classes, self.config).select(
+            "cls", "kind", F.col("bucket").alias("key"),
+            (F.lit(float(self.config.beta)) * F.col("weight")).alias("base"))
+
+    def start(self, seeds: DataFrame, steps: int) -> DataFrame:
+        """The first two bucket states of each walk, such that ``(steps - 1) // 2`` products lead to
+        the state before the last step (``held``, which the players get) and after it (``score``).
+        ``seeds`` holds (seed, kind, key, base), the buckets where the restart enters.  The state is
+        hash-partitioned by seed once (adaptive execution sizes the partitions), and every product
+        keeps that."""
+        restart = F.lit(1.0 - float(self.config.beta)) * F.col("base")
+        first, second = (F.col("base"), restart) if steps % 2 == 0 else (F.lit(0.0), F.col("base"))
+        return seeds.select("seed", "kind", "key", restart.alias("restart"), first.alias("held"),
+                            second.alias("score")).repartition("seed")
 
     def step(self, state: DataFrame) -> DataFrame:
-        """One step: push every state row along the compressed edges (the restart node's edges
-        put the restart mass on the target's buckets and carry it on) and sum per (seed, node).
-        With the edges broadcast, the join and the sum run inside the seed partitions."""
-        moved = state.join(self.small(self.edges), ["kind", "key"]).select(
-            "seed", F.col("dst_kind").alias("kind"), F.col("dst_key").alias("key"),
-            (F.col("score") * F.col("weight")).alias("score"),
-        )
-        return moved.groupBy("seed", "kind", "key").agg(F.sum("score").alias("score"))
-
-    def walk(self, seeds: DataFrame, steps: int | None = None, trace: bool = False,
-             checkpoint_every: int = 0) -> DataFrame:
-        """Run the walk for every seed.  Returns (seed, kind, key, score) after the last step,
-        or (step, seed, kind, key, score) for every step when ``trace``.  Class rows (kind
-        ``sig``, key = class id) hold the score of each member that is not the target; the
-        target scores ``1 - beta`` more.  Only reached nodes have rows."""
+        """Two steps of every walk: one product of both states, plus the restart.  A bucket is always
+        linked with itself, which carries its restart on."""
+        own = (F.col("kind") == F.col("dst_kind")) & (F.col("key") == F.col("dst_key"))
+        restart = F.sum(F.when(own, F.col("restart")).otherwise(0.0))
+        moved = state.join(F.broadcast(self.products), ["kind", "key"])
+        return moved.groupBy("seed", F.col("dst_kind").alias("kind"), F.col("dst_key").alias("key")).agg(
+            restart.alias("restart"),
+            *((F.sum(F.col(c) * F.col("weight")) + restart).alias(c) for c in ("held", "score")))
+
+    def bucket_walk(self, seeds: DataFrame, steps: int | None = None) -> DataFrame:
+        """Run all walks: (seed, kind, key, restart, held, score) for every reached bucket."""
         steps = self.config.iterations if steps is None else int(steps)
-        state = self.start(seeds)
-        traced = []
-        for k in range(1, steps + 1):
-            if k > 1:
-                state = self.step(state)
-            if trace or (checkpoint_every and k % checkpoint_every == 0 and k < steps):
-                state = cut_lineage(state)
-            if trace:
-                traced.append(state.where(F.col("kind") != RESTART).select(
-                    F.lit(k).alias("step"), "*"))
-        if trace:
-            out = traced[0]
-            for t in traced[1:]:
-                out = out.unionByName(t)
-            return out
-        return state.where(F.col("kind") != RESTART)
+        state = self.start(seeds, steps)
+        for _ in range((steps - 1) // 2):
+            state = self.step(state)
+        return state
+
+    def scores(self, state: DataFrame, buckets: bool = True) -> DataFrame:
+        """(seed, kind, key, score) from a bucket state.  Rows of kind ``sig`` hold the score of each
+        member of class ``key`` that is not the target, which scores ``1 - beta`` more.  Only reached
+        nodes have rows."""
+        own = self.products.where("kind = dst_kind and key = dst_key")
+        beta = float(self.config.beta)
+        # A bucket gives every player the same share of what it held, and keeps its own score.
+        links = self.membership().join(F.broadcast(own.select("kind", "key", "degree")), ["kind", "key"]).select(
+            "kind", "key", F.lit(CLASS).alias("dst_kind"), F.col("cls").alias("dst_key"),
+            (F.lit(beta) / F.col("degree")).alias("share"), F.lit(0.0).alias("kept"))
+        if buckets:
+            links = links.unionByName(own.select(
+                "kind", "key", "dst_kind", "dst_key", F.lit(0.0).alias("share"), F.lit(1.0).alias("kept")))
+        return state.join(self.small(links), ["kind", "key"]).groupBy(
+            "seed", F.col("dst_kind").alias("kind"), F.col("dst_key").alias("key")).agg(
+            F.sum(F.col("held") * F.col("share") + F.col("score") * F.col("kept")).alias("score")
+        ).where("score > 0")
+
+    def walk(self, seeds: DataFrame, steps: int | None = None) -> DataFrame:
+        """One walk for each (seed, cls): (seed, kind, key, score) of reached classes and buckets
+        after the last step."""
+        return self.scores(self.bucket_walk(seeds.join(self.membership(), "cls"), steps))
+
+    def trace(self, seeds: DataFrame) -> DataFrame:
+        """(step, seed, kind, key, score) after every step, classes and buckets as in :meth:`walk`."""
+        steps = self.config.iterations
+        starts = cut_lineage(seeds.join(self.membership(), "cls"))
+        found = [self.walk(seeds, k).select(F.lit(k).alias("step"), "*") for k in (1, 2) if k <= steps]
+        state = self.start(starts, 2)
+        for k in range(3, steps + 1, 2):
+            # before the product, ``score`` is the state of step k - 1; after it, ``held`` that of step k
+            before, state = state, cut_lineage(self.step(state))
+            odd = before.select("seed", "kind", "key", F.col("score").alias("held")).join(
+                state.select("seed", "kind", "key", F.col("held").alias("score")),
+                ["seed", "kind", "key"], "full").fillna(0.0)
+            found.append(self.scores(odd).select(F.lit(k).alias("step"), "*"))
+            if k < steps:
+                found.append(self.scores(state).select(F.lit(k + 1).alias("step"), "*"))
+        out = found[0]
+        for t in found[1:]:
+            out = out.unionByName(t)
+        return out
+
+    def unit_walks(self) -> DataFrame:
+        """What reaches every bucket from a walk that restarts at one bucket: (from_kind, from_key, kind,
+        key, held), with one walk per bucket.  Checkpointed, and shared by all targets."""
+        if self._unit_walks is None:
+            own = self.products.where("kind = dst_kind and key = dst_key").select("kind", "key")
+            bases = self.membership().groupBy("kind").agg(F.max("base").alias("base"))
+            seeds = own.join(F.broadcast(bases), "kind").select(
+                F.struct("kind", "key").alias("seed"), "kind", "key", "base")
+            self._unit_walks = cut_lineage(self.bucket_walk(seeds).where("held > 0").select(
+                F.col("seed.kind").alias("from_kind"), F.col("seed.key").alias("from_key"),
+                "kind", "key", "held"))
+        return self._unit_walks
+
+    def target_scores(self, seeds: DataFrame) -> DataFrame:
+        """Class scores of many walks, one per (seed, cls), as in :meth:`walk`: the sums of the walks
+        from the buckets of each target's class."""
+        links = self.membership().select("cls", F.col("kind").alias("from_kind"),
+                                         F.col("key").alias("from_key"))
+        held = seeds.join(self.small(links), "cls").join(
+            F.broadcast(self.unit_walks()), ["from_kind", "from_key"]).groupBy("seed", "kind", "key").agg(
+            F.sum("held").alias("held"), F.lit(0.0).alias("score"))
+        return self.scores(held, buckets=False)
 
     def head_seed(self, priority: int = 0) -> DataFrame:
         """(seed, cls) for a walk restarting at the entry with ``priority``; the seed id is the
@@ -257,52 +268,23 @@ def explicit_walk(matrix: DataFrame, target_node: str, steps: int = 10,
     return vector.select("node", "score")
 
 
-def converged_walk(graph: QueueGraph, seeds: DataFrame, tolerance: float = 1e-8,
-                   block: int = 10, max_steps: int = 2000) -> DataFrame:
-    """The stationary scores ``s = P s + (1 - beta) e_t`` by power iteration on the class graph.
-
-    On the bipartite player-bucket graph the slowest error of the iteration alternates in sign
-    and shrinks by ``beta`` per step: it is the eigenvector of eigenvalue ``-beta`` (players
-    against buckets), while the ``+beta`` direction carries no error because total mass is
-    exact.  ``(s_k + beta * s_(k-1)) / (1 + beta)`` cancels that component exactly, leaving only
-    faster-decaying ones.  Steps run in blocks; after each block the state is checkpointed, the
-    combination is formed, and the run stops when it changes by less than ``tolerance``
-    (relative, per node) from the previous block's.  The remaining error then shrinks by at least
-    ``beta ** block`` per block, so it is below ``tolerance * beta ** block / (1 - beta ** block)``
-    (about an eighth of the tolerance for blocks of 10).  Fails if that takes over ``max_steps``.
-    Returns (seed, kind, key, score).
-    """
-    beta = float(graph.config.beta)
-    state = graph.start(seeds)
-    k = 1
-    estimate = None
-    while k < max_steps:
-        for _ in range(block - 1):
+def converged_walk(graph: QueueGraph, seeds: DataFrame, tolerance: float = 1e-10,
+                   block: int = 10, max_products: int = 1000) -> DataFrame:
+    """The stationary scores ``q = M q + (1 - beta) r`` of buckets and the players' from them, by
+    repeated products.  Each shrinks the error by ``beta ** 2`` at least.  After every ``block`` of
+    them the state is checkpointed, and the run stops once no bucket changed by more than ``tolerance``
+    (relative) since the last block.  Fails if that takes over ``max_products``.  Returns (seed, kind,
+    key, score)."""
+    state = graph.start(seeds.join(graph.membership(), "cls"), 2)
+    last = None
+    for _ in range(0, max_products, block):
+        for _ in range(block):
             state = graph.step(state)
-            k += 1
-        before = cut_lineage(state)
-        state = cut_lineage(graph.step(before))
-        k += 1
-        now = _combine(state, before, 1.0 / (1.0 + beta), beta / (1.0 + beta))
-        now = cut_lineage(now)
-        if estimate is not None and _largest_change(now, estimate) < tolerance:
-            return now.where(F.col("kind") != RESTART)
-        estimate = now
-    raise RuntimeError(f"the walk has not settled within {max_steps} steps")
-
-
-def _combine(a: DataFrame, b: DataFrame, wa: float, wb: float) -> DataFrame:
-    """``wa * a + wb * b`` per (seed, kind, key); a missing row counts as 0."""
-    return a.alias("a").join(b.alias("b"), ["seed", "kind", "key"], "full").select(
-        "seed", "kind", "key",
-        (F.lit(wa) * F.coalesce(F.col("a.score"), F.lit(0.0))
-         + F.lit(wb) * F.coalesce(F.col("b.score"), F.lit(0.0))).alias("score"))
-
-
-def _largest_change(a: DataFrame, b: DataFrame) -> float:
-    """The largest relative difference of any node between two states (one number)."""
-    diff = a.alias("a").join(b.alias("b"), ["seed", "kind", "key"], "full").select(
-        (F.abs(F.coalesce(F.col("a.score"), F.lit(0.0)) - F.coalesce(F.col("b.score"), F.lit(0.0)))
-         / F.greatest(F.abs(F.coalesce(F.col("a.score"), F.lit(0.0))), F.lit(1e-300))).alias("r"))
-    value = diff.agg(F.max("r")).collect()[0][0]
-    return float("inf") if value is None else float(value)
+        state = cut_lineage(state)
+        if last is not None:
+            change = F.max(F.abs(F.col("held") - F.coalesce("__last", F.lit(0.0))) / F.col("held"))
+            found = state.join(last, ["seed", "kind", "key"], "left").agg(change).collect()[0][0]
+            if found is None or found < tolerance:
+                return graph.scores(state.withColumn("score", F.col("held")))
+        last = state.select("seed", "kind", "key", F.col("held").alias("__last"))
+    raise RuntimeError(f"the walk has not settled within {max_products} products")

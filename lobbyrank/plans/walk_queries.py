@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lobbyrank.operators.features import check_priorities
+from lobbyrank.operators.features import check_priorities, queue_buckets
 from lobbyrank.operators.graph import CLASS, PLAYER
 from lobbyrank.operators.queue import best_candidate, candidate_scores
 from lobbyrank.operators.ranking import (
@@ -39,7 +39,7 @@ def walk_score_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Every reached node's score after each step, to follow the walk's oscillation."""
     graph = _head_graph(spark, folder)
     restart = 1.0 - graph.config.beta
-    trace = graph.walk(graph.head_seed(HEAD), trace=True)
+    trace = graph.trace(graph.head_seed(HEAD))
     buckets = trace.where(F.col("kind") != F.lit(CLASS)).select(
         "step", "kind", "key", "score")
     cs = trace.where(F.col("kind") == F.lit(CLASS)).select(
@@ -113,15 +113,15 @@ def multi_target_matches(spark: SparkSession, folder: str) -> DataFrame:
 def all_best_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry's best match by a walk restarting at that entry.
 
-    One walk runs per class (all entries of a class share their walk), keeping per class the two
-    best candidates; an entry takes the first of them that is not itself.
+    One walk runs per bucket; summed over a class's buckets, they score the other classes for all its
+    entries.  Each class keeps its two best candidates, and an entry takes the first that is not itself.
     """
     queue = player_queue(spark, folder)
     check_priorities(queue, None)
     graph = QueueGraph.build(queue, match_config(spark, folder))
     n = graph.size()
     seeds = graph.classes.select(F.col("cls").alias("seed"), "cls")
-    scores = graph.walk(seeds)
+    scores = graph.target_scores(seeds)
     cand = seed_top_candidates(graph, scores, n, 1, members=class_members(graph, 2))
     w = Window.partitionBy("seed").orderBy(F.desc("_key"), F.asc("priority"))
     top2 = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2)
@@ -140,3 +140,19 @@ def all_best_matches(spark: SparkSession, folder: str) -> DataFrame:
                 F.col("m.score").alias("score"))
     )
 
+
+def match_quality_by_league(spark: SparkSession, folder: str) -> DataFrame:
+    """Per league, how close entries are to their best matches: (league, entries, matched, same_league,
+    same_ping, same_hours, mean_ping_gap)."""
+    config = match_config(spark, folder)
+    entries = queue_buckets(player_queue(spark, folder), config, keep_values=True).select(
+        "priority", "ping", *config.bucket_columns())
+    matches = all_best_matches(spark, folder).select("priority", "match_priority")
+    partner = entries.select(*(F.col(c).alias(f"match_{c}") for c in entries.columns))
+    found = entries.join(matches.join(partner, "match_priority"), "priority", "left")
+    same = lambda c: F.count_if(F.col(c) == F.col(f"match_{c}"))
+    return found.groupBy(F.col("mmr_bucket").alias("league")).agg(
+        F.count("*").alias("entries"), F.count("match_priority").alias("matched"),
+        same("mmr_bucket").alias("same_league"), same("ping_bucket").alias("same_ping"),
+        same("hrs_bucket").alias("same_hours"),
+        F.avg(F.abs(F.col("ping") - F.col("match_ping"))).alias("mean_ping_gap"))

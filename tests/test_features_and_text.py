@@ -79,11 +79,12 @@ def test_line_classes(spark):
     lines = [
         ("a", 1, good + "\r"), ("a", 2, ""), ("a", 3, "1,2,3"),
         ("a", 4, good.replace(",40.5,", ",x,")), ("b", 1, good),
-        ("b", 2, other.replace(",3", ",4")[:-1] + "9"), ("c", 1, other.replace(",41,", ",42,")),
+        ("b", 2, other[:-1] + "9"), ("c", 1, other[:-1] + "7"), ("c", 2, good[:-1] + "7"),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
     got = {(r.file_name, r.line_no): r["class"] for r in classify_queue_lines(df).collect()}
-    assert got[("a", 1)] == "valid" or got[("a", 1)] == "conflict"
+    assert got[("a", 1)] == got[("b", 2)] == "valid"
+    assert got[("c", 1)] == got[("c", 2)] == "conflict"
     assert got[("a", 2)] == "blank"
     assert got[("a", 3)] == "bad_field_count"
     assert got[("a", 4)] == "bad_value"

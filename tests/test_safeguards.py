@@ -37,7 +37,7 @@ def test_unreadable_settings_fail(spark, tmp_path):
         match_config(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("text", ["NaN", "Infinity", "40d", "5\n", "5\r", "1e999", " 5", "0x1", "-"])
+@pytest.mark.parametrize("text", ["NaN", "Infinity", "40d", "5\n", "5\r", "1e999", " 5", "0x1", "-", ""])
 def test_texts_that_are_no_numbers(spark, text):
     df = spark.createDataFrame([(text,)], "t string")
     t = F.col("t")
@@ -47,9 +47,9 @@ def test_texts_that_are_no_numbers(spark, text):
 
 
 def test_numbers_and_missing_values(spark):
-    df = spark.createDataFrame([("40.50",), ("-3",), ("1e3",), ("",), (None,), ("?",)], "t string")
+    df = spark.createDataFrame([("40.50",), ("-3",), ("1e3",), (None,), ("?",)], "t string")
     got = [r[0] for r in df.select(feature_value(F.col("t"), "t", "?")).collect()]
-    assert got == [40.5, -3.0, 1000.0, 0.0, 0.0, 0.0]
+    assert got == [40.5, -3.0, 1000.0, 0.0, 0.0]
 
 
 def test_a_round_of_several_matches(spark, six_players):
