@@ -6,6 +6,7 @@ host that links to a bad one is suspect.  Everything is a DataFrame operation.""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ class UrlRule:
 
 RULES = (UrlRule("net", "/", "block"), UrlRule("example.net", "/en/", "allow"),
          UrlRule("example.com", "/de/", "block"), UrlRule("org", "/fr/", "allow"))
-STEPS_AT_ONCE = 4  # before the plan is cut and the scores are tested
+STEPS_AT_ONCE = 6  # before the plan is cut
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -70,32 +71,25 @@ def host_links(pages: DataFrame) -> DataFrame:
         "src", "dst").agg(F.count("*").cast("double").alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float, unsettled: float = 1e-6,
-           most_steps: int = 1000) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float, unsettled: float = 1e-6) -> DataFrame:
     """Personalised PageRank of several kinds at once: ``links`` (kind, src, dst, share) with shares
     that sum to 1 over a source, ``seeds`` (kind, host, seed) that sum to 1 over a kind.  Returns
     (kind, host, score).
 
-    Each step adds what arrives over one more link.  The steps end when all later ones together can
-    add at most ``unsettled`` to the sum of all scores, and no further host is reached.  If that takes
-    more than ``most_steps``, an error is raised."""
-    first = (F.col("seed") * (1 - damping))
-    scores = seeds.select("kind", "host", first.alias("score"), first.alias("new"))
-    reached = -1
-    for _ in range(0, most_steps, STEPS_AT_ONCE):
-        for _ in range(STEPS_AT_ONCE):
-            moved = scores.where("new > 0").withColumnRenamed("host", "src").join(
-                links, ["kind", "src"]).select(
-                "kind", F.col("dst").alias("host"), (damping * F.col("new") * F.col("share")).alias("new"))
-            scores = scores.select("kind", "host", "score", F.lit(0.0).alias("new")).union(
-                moved.select("kind", "host", "new", "new")).groupBy("kind", "host").agg(
-                F.sum("score").alias("score"), F.sum("new").alias("new"))
-        scores = cut_lineage(scores)
-        now = scores.agg(F.count("*").alias("hosts"), F.sum("new").alias("new")).first()
-        if now.hosts == reached and (now.new or 0.0) * damping <= unsettled * (1 - damping):
-            return scores.drop("new")
-        reached = now.hosts
-    raise RuntimeError(f"trust did not settle within {most_steps} steps")
+    Each step follows one more link.  What all later steps can add to a kind shrinks by ``damping`` with
+    each, so the number of steps follows from ``unsettled``, the most that may be missing from the sum of
+    its scores.  Hosts more links away from every seed have no row."""
+    first = seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("score"))
+    scores = first
+    # Both sides grow with the number of hosts, so neither is ever broadcast.
+    links = links.withColumnRenamed("src", "host").hint("merge")
+    for step in range(1, 1 + math.ceil(math.log(unsettled) / math.log(damping))):
+        moved = scores.join(links, ["kind", "host"]).select(
+            "kind", F.col("dst").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
+        scores = first.union(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        if step % STEPS_AT_ONCE == 0:
+            scores = cut_lineage(scores)
+    return scores
 
 
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES,

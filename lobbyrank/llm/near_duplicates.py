@@ -204,7 +204,7 @@ def remaining_pairs(documents: DataFrame, groups: DataFrame, sizes: DataFrame, w
     percent * (x + y) / (100 + percent).  The first shingle they share must have as many from there
     on in both sets."""
     members = join_checked(documents, groups, "doc_id", "inner")
-    counts = _shingle_counts(members, words)
+    counts = np.zeros(COUNTERS, np.uint32) if groups.isEmpty() else _shingle_counts(members, words)
 
     def starts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -265,7 +265,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     ``kept`` (whether it is that document).
 
     Null and empty texts have no shingles and are groups of their own.  Other columns are ignored.
-    Rows that repeat a doc_id are each returned; a null doc_id is returned as a group of its own."""
+    Rows that repeat a doc_id are each returned; a null doc_id is returned as a group of its own.  An
+    empty table gives an empty one."""
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = cut_lineage(docs.mapInArrow(
         _sketch(words), "doc_id long, n_shingles long, sum1 long, sum2 long, "

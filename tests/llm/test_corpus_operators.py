@@ -271,3 +271,12 @@ def test_long_benchmark_items(spark):
         spark.createDataFrame(docs, "doc_id long, text string"),
         spark.createDataFrame(list(items.items()), "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in items}
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " \n")]])
+def test_no_words_at_all(spark, rows):
+    """Every stage of the pipeline can leave such a table to the next."""
+    share_package(spark)
+    docs = spark.createDataFrame([(d, t, None, "clash", "clash") for d, t in rows], SCHEMA)
+    got = near_duplicates.near_duplicates(docs).collect()
+    assert sorted(map(tuple, got)) == [(d, 0, d, True) for d, _ in rows]
