@@ -30,7 +30,7 @@ class UrlRule:
 
 RULES = (UrlRule("net", "/", "block"), UrlRule("example.net", "/en/", "allow"),
          UrlRule("example.com", "/de/", "block"), UrlRule("org", "/fr/", "allow"))
-STEPS_AT_ONCE = 6  # before the plan is cut
+STEPS_AT_ONCE = 2  # before the plan is cut; longer plans take more of the driver's memory
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
