@@ -48,31 +48,35 @@ def class_members(graph: QueueGraph, per_class: int) -> DataFrame:
 
 
 def seed_top_candidates(graph: QueueGraph, class_scores: DataFrame, n: int, k: int,
-                        members: DataFrame | None = None) -> DataFrame:
+                        members: DataFrame | None = None, limits: DataFrame | None = None) -> DataFrame:
     """Per seed, the candidates that can appear among its ``k`` best once the seed's own target
-    is excluded: (seed, priority, score, _key).  ``members`` (cls, priority) overrides the class
-    members, for example with already removed entries taken out.
+    is excluded: (seed, cls, priority, score, _key).  ``members`` (cls, priority) overrides the class
+    members, for example with already removed entries taken out.  ``limits`` (seed, k) gives seeds a ``k``
+    of their own, up to the one given for all.
 
     Classes are ranked per seed; a class is kept when fewer than ``k + 1`` members lie in
     strictly better classes, and from each kept class only its ``k + 1`` lowest priorities.
     Ties at the cut keep every tied class, so the result is exact.
     """
-    keep = int(k) + 1
     cs = class_scores.where(F.col("kind") == F.lit(CLASS)).select(
         "seed", F.col("key").alias("cls"), "score")
+    cs = cs.withColumn("_keep", F.lit(int(k) + 1)) if limits is None else cs.join(
+        limits.select("seed", (F.col("k") + 1).alias("_keep")), "seed")
     sizes = graph.classes.select("cls", "players")
     ranked = cs.join(sizes, "cls").withColumn("_key", rank_key(F.col("score"), n)).withColumn(
-        "_avail", F.least(F.col("players"), F.lit(keep)))
+        "_avail", F.least(F.col("players"), F.col("_keep")))
     by_key = Window.partitionBy("seed").orderBy(F.desc("_key")).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     peers = Window.partitionBy("seed", "_key")
     kept = ranked.withColumn(
         "_better", F.sum("_avail").over(by_key) - F.sum("_avail").over(peers)
-    ).where(F.col("_better") < keep)
+    ).where(F.col("_better") < F.col("_keep"))
     if members is None:
-        members = class_members(graph, keep)
-    return kept.join(members.select("cls", "priority"), "cls").select(
-        "seed", "cls", "priority", "score", "_key")
+        members = class_members(graph, int(k) + 1)
+    found = kept.join(members, "cls")
+    if limits is not None and "member_rank" in members.columns:
+        found = found.where(F.col("member_rank") <= F.col("_keep"))
+    return found.select("seed", "cls", "priority", "score", "_key")
 
 
 def multi_target_top(graph: QueueGraph, class_scores: DataFrame, requests: DataFrame,
@@ -81,7 +85,8 @@ def multi_target_top(graph: QueueGraph, class_scores: DataFrame, requests: DataF
     ``seed`` names the walk of the target's class.  Returns (request_id, rank, priority, score)
     for ranks 1..min(k, candidates).  Distinct (seed, target, k) triples are answered once and
     joined back, so a target requested many times does not multiply the ranking work."""
-    cand = seed_top_candidates(graph, class_scores, n, k_max)
+    limits = requests.groupBy("seed").agg(F.max("k").alias("k"))
+    cand = seed_top_candidates(graph, class_scores, n, k_max, limits=limits)
     asks = requests.select("seed", "target", "k").distinct()
     w = Window.partitionBy("seed", "target", "k").orderBy(F.desc("_key"), F.asc("priority"))
     answers = (

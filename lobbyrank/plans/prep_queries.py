@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lobbyrank.functions.columns import RECORD_FIELDS
 from lobbyrank.operators import profiling
+from lobbyrank.operators.accounts import first_entries, keep_first_entries
 from lobbyrank.operators.numbering import dense_number
 from lobbyrank.operators.prepare import number_records, replicate_block
 from lobbyrank.plans.tables import player_queue, table
@@ -48,6 +49,15 @@ def queue_from_uploads(spark: SparkSession, folder: str, out_dir: str | None = N
     return queue
 
 
+def one_entry_per_account(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """What becomes of every entry when each account keeps the one that has waited longest; the remaining
+    queue is written as text to ``out_path`` (a fresh folder under the checkpoint folder by default)."""
+    queue = player_queue(spark, folder)
+    entries = first_entries(queue)
+    write_queue_text(keep_first_entries(queue, entries), out_path or work_dir(spark, "single-entries"))
+    return entries
+
+
 def replicate_queue(spark: SparkSession, folder: str, copies: int = COPIES,
                     block: int = BLOCK) -> DataFrame:
     """A queue enlarged for load tests: its first block of entries in whole copies with fresh

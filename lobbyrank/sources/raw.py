@@ -42,14 +42,11 @@ def read_raw_player_files(spark: SparkSession, path: str, header_lines: int = 1)
     return rows.where(F.col("line_no") > F.lit(int(header_lines)))
 
 
-def queue_from_upload_lines(lines: DataFrame, header_lines: int = 1) -> tuple[DataFrame, DataFrame]:
-    """(queue, quarantine) from the lines (file_name, line_no, line) of upload files.
-
-    The queue has one row per record, numbered in file order: ``priority``, ``file_name``,
-    ``line_no`` and ``line``, the record's text followed by its priority, which the queue text reader
-    accepts.  Header lines and empty lines are dropped.  Lines with another number of fields
-    or with a matching attribute that is no number go to the quarantine: ``file_name``, ``line_no``,
-    ``reason`` and ``line``."""
+def upload_records(lines: DataFrame, header_lines: int = 1) -> tuple[DataFrame, DataFrame]:
+    """(records, quarantine) from the lines (file_name, line_no, line) of upload files, both with the
+    same columns, the quarantine also with a ``reason``.  Header lines and empty lines are dropped, and
+    so is a carriage return at the end of a line.  Lines with another number of fields or with a matching
+    attribute that is no number go to the quarantine."""
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.split("line", ",", -1)
     hours = F.get(fields, 4)
@@ -59,8 +56,18 @@ def queue_from_upload_lines(lines: DataFrame, header_lines: int = 1) -> tuple[Da
     checked = (lines.where(F.col("line_no") > F.lit(int(header_lines)))
                .select("file_name", "line_no", text.alias("line")).where("line <> ''")
                .withColumn("reason", reason))
-    records = dense_number(checked.where("reason is null").drop("reason"), ["file_name", "line_no"],
-                           "priority")
-    queue = records.select("priority", "file_name", "line_no",
-                           F.concat_ws(",", "line", F.col("priority").cast("string")).alias("line"))
-    return queue, checked.where("reason is not null").select("file_name", "line_no", "reason", "line")
+    return (checked.where("reason is null").drop("reason"),
+            checked.where("reason is not null").select("file_name", "line_no", "reason", "line"))
+
+
+def queue_from_upload_lines(lines: DataFrame, header_lines: int = 1) -> tuple[DataFrame, DataFrame]:
+    """(queue, quarantine) from the lines (file_name, line_no, line) of upload files.
+
+    The queue has one row per record (see :func:`upload_records`), numbered in file order:
+    ``priority``, ``file_name``, ``line_no`` and ``line``, the record's text followed by its priority,
+    which the queue text reader accepts."""
+    records, quarantine = upload_records(lines, header_lines)
+    queue = dense_number(records, ["file_name", "line_no"], "priority").select(
+        "priority", "file_name", "line_no",
+        F.concat_ws(",", "line", F.col("priority").cast("string")).alias("line"))
+    return queue, quarantine
