@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import lobbyrank
+from lobbyrank.operators.numbering import dense_number
 
 # A word is a run of anything but the ASCII space and control characters 9-13.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -56,6 +57,16 @@ def join_checked(left: DataFrame, small: DataFrame, on: str | list[str], how: st
     return left.join(F.broadcast(small) if few else small, on, how)
 
 
+def with_row_keys(documents: DataFrame, name: str = "__row") -> DataFrame:
+    """Add a column that tells the rows of ``documents`` (doc_id, text) apart.  It is the doc_id where each
+    row has one of its own.  If any is null or repeats, all rows are numbered by doc_id (null last) and
+    text instead, so that a smaller key still means a doc_id that is not larger."""
+    doc_id = F.col("doc_id").cast("long")
+    if documents.groupBy(doc_id.alias("doc_id")).count().where("count > 1 or doc_id is null").isEmpty():
+        return documents.withColumn(name, doc_id)
+    return dense_number(documents, [doc_id.asc_nulls_last(), F.xxhash64("text")], name)
+
+
 def open_store(path: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a path or URI and the path within it.  Folders written on a cluster must
     be in storage that all executors share."""

@@ -111,15 +111,8 @@ def fit_votes(documents: DataFrame, labels: DataFrame) -> VoteModel | None:
     return model
 
 
-def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every document (doc_id, text) as ``labels`` (doc_id, label) marks such texts.  Returns
-    ``doc_id`` and ``score``, between 0 and 1, higher for label 1.
-
-    Only the text is an input of the score.  Null and empty texts, and all texts when nothing is
-    labelled, score the share of label 1 in the fitted sample (1.0 without labels).  Repeated rows
-    are each scored.  Other columns are ignored."""
-    model = fit_votes(documents, labels)
-
+def score_texts(documents: DataFrame, model: VoteModel | None) -> DataFrame:
+    """(doc_id, score) for every row of ``documents`` (doc_id, text); 1.0 without a model."""
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             scores = ([model.score(c) for c in text_counts(batch["text"])] if model
@@ -130,3 +123,13 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         score, "doc_id long, score double")
+
+
+def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score every document (doc_id, text) as ``labels`` (doc_id, label) marks such texts.  Returns
+    ``doc_id`` and ``score``, between 0 and 1, higher for label 1.
+
+    Only the text is an input of the score.  Null and empty texts, and all texts when nothing is
+    labelled, score the share of label 1 in the fitted sample (1.0 without labels).  Repeated rows
+    are each scored.  Other columns are ignored."""
+    return score_texts(documents, fit_votes(documents, labels))

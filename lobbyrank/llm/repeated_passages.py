@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbyrank.llm.common import as_long, join_checked, mix, text_slices, word_hashes
+from lobbyrank.llm.common import as_long, join_checked, mix, text_slices, with_row_keys, word_hashes
 from lobbyrank.session import cut_lineage
 
 ANCHOR_WORDS = 5
@@ -122,8 +122,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     ``kept_text`` (the words left, joined by single spaces) and ``kept_sha256`` (of its UTF-8).
 
     Windows are judged on the input, not on what is left.  Null and empty texts have no words.
-    Repeats within one document stay.  Rows with a null doc_id are returned unchanged; rows that
-    repeat a doc_id count as one document.  Other columns are ignored."""
+    Repeats within one document stay.  Rows that repeat a doc_id count as documents one after the other,
+    and rows without one as the last, so that one of several equal rows keeps its words.  Other columns are
+    ignored."""
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows = []
@@ -139,7 +140,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
                     zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.string())))],
                 ["doc_id", "n_words", "n_removed", "kept_text", "kept_sha256"])
 
-    spans = cut_lineage(repeated_spans(documents, window))
-    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return join_checked(docs, spans, "doc_id", "left").mapInArrow(
+    docs = with_row_keys(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), "row")
+    spans = cut_lineage(repeated_spans(docs.select(F.col("row").alias("doc_id"), "text"), window))
+    spans = spans.withColumnRenamed("doc_id", "row")
+    return join_checked(docs, spans, "row", "left").drop("row").mapInArrow(
         keep, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")
