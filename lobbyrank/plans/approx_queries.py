@@ -10,8 +10,7 @@ from lobbyrank.operators import approx
 from lobbyrank.functions.columns import feature_value
 from lobbyrank.operators.features import bucketize, check_priorities
 from lobbyrank.operators.graph import bucket_membership
-from lobbyrank.operators.queue import candidate_scores
-from lobbyrank.operators.ranking import top_matches
+from lobbyrank.operators.queue import best_candidate
 from lobbyrank.operators.walk import QueueGraph
 from lobbyrank.plans.tables import match_config, player_queue
 
@@ -69,11 +68,12 @@ def approx_top_k_matches(spark: SparkSession, folder: str, k: int = 10) -> DataF
     budget = 0.002 / max(n, 1)
     for _ in range(6):
         state = approx.pruned_walk(graph, graph.head_seed(HEAD), budget)
-        best = top_matches(candidate_scores(graph, state, HEAD), n, k)
-        rows = best.collect()
-        kth = rows[-1]["score"] if rows else 0.0
-        if not rows or budget <= 0.004 * (kth - budget):
-            return best
+        best = best_candidate(graph, state, HEAD, n, k)
+        kth = best[-1][1] if best else 0.0
+        if not best or budget <= 0.004 * (kth - budget):
+            break
         budget = 0.002 * max(kth, 1e-300)
-    state = graph.walk(graph.head_seed(HEAD))
-    return top_matches(candidate_scores(graph, state, HEAD), n, k)
+    else:
+        best = best_candidate(graph, graph.walk(graph.head_seed(HEAD)), HEAD, n, k)
+    rows = [(rank, priority, score) for rank, (priority, score, _) in enumerate(best, 1)]
+    return spark.createDataFrame(rows, "rank int, priority long, score double")
