@@ -5,7 +5,7 @@ terms, decompose the TF-IDF matrix of all passages (a randomised SVD whose produ
 summed over tasks), and compare each passage with every item by cosine in the latent space.  What is
 similar enough is checked word by word.  Items longer than a passage are also compared in parts of
 its length, since a passage holds too little of them to resemble the whole.  In the check, the longest common subsequence must cover most of the item,
-and most of its answer."""
+and most of its answer.  Exact copies, of short items too, are found by their rarest word."""
 
 from __future__ import annotations
 
@@ -54,16 +54,15 @@ class Terms:
         return found
 
 
-def passage_terms(texts: pa.Array, terms: Terms) -> tuple[np.ndarray, ...]:
+def passage_terms(number: np.ndarray, offsets: np.ndarray, terms: Terms) -> tuple[np.ndarray, ...]:
     """Distinct (passage, term) pairs of all passages in order, the number of passages, and the
-    document and first word of each passage."""
-    hashes, offsets = _words(texts)
+    document and first word of each passage.  ``number`` holds the terms of all words, ``offsets`` where
+    each document's begin."""
     counts = np.diff(offsets)
     steps = -(-counts // STEP)
     first = np.cumsum(steps) - steps
     doc = np.repeat(np.arange(len(counts)), steps)
     start = (np.arange(len(doc)) - first[doc]) * STEP
-    number = terms.numbers(hashes)
     known = np.flatnonzero(number >= 0)
     owner = np.searchsorted(offsets, known, side="right") - 1
     step = first[owner] + (known - offsets[owner]) // STEP
@@ -114,6 +113,40 @@ class Item:
         return float(used.mean()) if enough else 0.0
 
 
+class Verbatim:
+    """Finds exact copies of items, whatever their length.  A copy holds the item's rarest term, so only
+    the words around that are compared."""
+
+    def __init__(self, items: list[Item], terms: Terms, counted: np.ndarray):
+        keys = []
+        for at, item in enumerate(items):
+            number = terms.numbers(item.words)
+            place = min(np.flatnonzero(number >= 0), key=lambda p: (counted[number[p]], p))
+            keys.append((number[place], at, place, len(item.words), item.words[0], item.words[-1]))
+        keys.sort(key=lambda k: k[:2])
+        self.items = items
+        self.term, self.item, self.place, self.length = np.array([k[:4] for k in keys], np.int64).T
+        self.first, self.last = np.array([k[4:] for k in keys], np.uint64).T
+        self.is_key = np.zeros(len(terms.words) + 1, bool)  # the last one for words that are no terms
+        self.is_key[self.term] = True
+
+    def copies(self, hashes: np.ndarray, offsets: np.ndarray, number: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(document, item) for every copy."""
+        seen = np.flatnonzero(self.is_key[number])
+        low, high = (np.searchsorted(self.term, number[seen], side=s) for s in ("left", "right"))
+        times = high - low
+        key = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - low, times)
+        at = np.repeat(seen, times)
+        doc = np.searchsorted(offsets, at, side="right") - 1
+        start, end = at - self.place[key], at - self.place[key] + self.length[key]
+        fits = np.flatnonzero((start >= offsets[doc]) & (end <= offsets[doc + 1]))
+        fits = fits[(hashes[start[fits]] == self.first[key[fits]]) & (hashes[end[fits] - 1] == self.last[key[fits]])]
+        for i in fits.tolist():
+            item = int(self.item[key[i]])
+            if np.array_equal(hashes[start[i]:end[i]], self.items[item].words):
+                yield int(doc[i]), item
+
+
 def read_items(benchmark: DataFrame) -> list[Item]:
     """The items that have words.  The answer is the column ``answer`` where there is one and its
     words are found at the item's end or else appended, and else the last quarter of the text."""
@@ -186,6 +219,7 @@ def _search(docs: DataFrame, items: list[Item]) -> DataFrame:
         telling[own[np.argsort(counted[own], kind="stable")[:max(3, len(own) // 3)]]] = True
     weight = np.log((2 + passages) / (1 + counted[telling]))
     terms = Terms(terms.words[telling])
+    verbatim = Verbatim(items, terms, counted[telling])
     width = len(terms.words)
 
     def latent(passage: np.ndarray, term: np.ndarray, count: int, basis: np.ndarray) -> np.ndarray:
@@ -202,7 +236,8 @@ def _search(docs: DataFrame, items: list[Item]) -> DataFrame:
         weighted = (weight[:, None] * x).astype(np.float32)
 
         def part(texts: pa.Array) -> np.ndarray:
-            passage, term, count, _, _ = passage_terms(texts, terms)
+            hashes, offsets = _words(texts)
+            passage, term, count, _, _ = passage_terms(terms.numbers(hashes), offsets, terms)
             image = latent(passage, term, count, weighted).T
             return np.stack([np.bincount(term, column[passage], width) for column in image], axis=1)
 
@@ -215,13 +250,15 @@ def _search(docs: DataFrame, items: list[Item]) -> DataFrame:
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            passage, term, count, doc, start = passage_terms(batch["text"], terms)
+            hashes, offsets = _words(batch["text"])
+            number = terms.numbers(hashes)
+            passage, term, count, doc, start = passage_terms(number, offsets, terms)
             similar = unit(latent(passage, term, count, weighted)) @ vectors >= SIMILAR
-            rows = {}
+            rows = {(batch["doc_id"][d].as_py(), items[i].item_id): 1.0
+                    for d, i in verbatim.copies(hashes, offsets, number)}
             at, part = np.nonzero(similar)
             if len(at):
                 at, item = np.unique([at, item_of[part]], axis=1)
-                hashes, offsets = _words(batch["text"])
                 for p, i in zip(at.tolist(), item.tolist()):
                     n = len(items[i].words)
                     a, b = offsets[doc[p]], offsets[doc[p] + 1]

@@ -273,6 +273,23 @@ def test_long_benchmark_items(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in items}
 
 
+def test_verbatim_copies_of_short_items(spark):
+    rng = random.Random(8)
+    make = lambda n: [f"w{rng.randrange(400)}" for _ in range(n)]
+    items = [make(n) for n in range(1, 41)] + [["w1", "w2", "w1", "w2", "w3"]]
+    docs = [make(rng.randrange(30, 90)) for _ in range(120)]
+    for i, words in enumerate(docs):
+        at = rng.randrange(len(words))
+        words[at:at] = items[i % len(items)]
+    docs += [items[5], items[40][:4], items[39][1:]]
+    padded = [" " + " ".join(d) + " " for d in docs]
+    want = {(d, i) for d, text in enumerate(padded) for i, item in enumerate(items) if f" {' '.join(item)} " in text}
+    found = benchmark_leaks.find_leaks(
+        spark.createDataFrame([(d, t.upper()) for d, t in enumerate(padded)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.where("covered = 1").collect()} >= want
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " \n")]])
 def test_no_words_at_all(spark, rows):
     """Every stage of the pipeline can leave such a table to the next."""
