@@ -125,7 +125,7 @@ class Encoder(dict):
         """The text's ids as little-endian unsigned 32-bit integers."""
         if not self.by_piece or any(s in text for s in self.special):
             return self._whole(text)
-        if len(self) > CACHED_WORDS:
+        if len(self) + len(self.pieces) > CACHED_WORDS:
             self.clear()
             self.pieces.clear()
         # A space before a visible character always starts a piece.
