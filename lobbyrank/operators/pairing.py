@@ -23,11 +23,12 @@ from lobbyrank.functions.columns import rank_key
 from lobbyrank.operators.features import check_priorities
 from lobbyrank.operators.numbering import dense_number
 from lobbyrank.operators.walk import QueueGraph
-from lobbyrank.session import cut_lineage
+from lobbyrank.session import cut_lineage, store_step
 
 # Stretches of paired entries: positions from ``from_a`` in class a with those from ``from_b`` in class b.
 RUNS = "a long, b long, from_a long, from_b long, n long, score double"
 TIED_ENTRIES = 5_000  # of each class, paired one by one at a time
+RUN_PARTITIONS = 8
 
 
 def class_pairs(graph: QueueGraph) -> DataFrame:
@@ -39,24 +40,14 @@ def class_pairs(graph: QueueGraph) -> DataFrame:
         rank_key(F.col("score"), graph.size()).alias("key"))
 
 
-def _free(classes: DataFrame, runs: list[DataFrame]) -> DataFrame:
+def _free(classes: DataFrame, runs: DataFrame) -> DataFrame:
     """(cls, at, free): how many entries of each class are paired, and how many are left."""
-    if not runs:
-        return classes.select("cls", F.lit(0).cast("long").alias("at"), F.col("players").alias("free"))
-    used = _union(runs).select(F.explode(F.array("a", "b")).alias("cls"), "n").groupBy("cls").agg(
-        F.sum("n").alias("at"))
+    used = runs.select(F.explode(F.array("a", "b")).alias("cls"), "n").groupBy("cls").agg(F.sum("n").alias("at"))
     return classes.join(F.broadcast(used), "cls", "left").select(
         "cls", F.coalesce("at", F.lit(0)).alias("at"),
         (F.col("players") - F.coalesce("at", F.lit(0))).alias("free"))
 
 
-def _union(runs: list[DataFrame]) -> DataFrame:
-    out = runs[0]
-    for r in runs[1:]:
-        out = out.unionByName(r)
-    return out
-
-
 def _open_pairs(pairs: DataFrame, free: DataFrame, graph: QueueGraph) -> DataFrame:
     """Pairs of classes that both still have a free entry, with where these start."""
     left = free.where("free > 0")
@@ -135,20 +126,17 @@ def pair_queue(queue: DataFrame, config: MatchConfig, tied_entries: int = TIED_E
     entries = numbered.join(graph.small(first), "cls").select(
         "cls", "priority", (F.col("position") - F.col("first")).alias("position"))
 
-    pairs, runs = cut_lineage(class_pairs(graph)), []
+    # All runs found so far are kept in one table, so that the last pass has the same short plan as the first.
+    pairs, runs = store_step(class_pairs(graph)), queue.sparkSession.createDataFrame([], RUNS)
     while True:
         left = _open_pairs(pairs, _free(graph.classes, runs), graph)
-        found = cut_lineage(_mutual(left))
+        found = store_step(_mutual(left))
         if found.isEmpty():
             tied = _pair_tied(left, entries, tied_entries)
             if not tied:
-                break
+                return _partners(entries, runs, graph)
             found = queue.sparkSession.createDataFrame(tied, RUNS)
-        runs.append(found)
-    if not runs:
-        return entries.select("priority", F.lit(None).cast("long").alias("partner_priority"),
-                              F.lit(None).cast("double").alias("score"))
-    return _partners(entries, _union(runs), graph)
+        runs = store_step(runs.unionByName(found).coalesce(RUN_PARTITIONS))
 
 
 def _partners(entries: DataFrame, runs: DataFrame, graph: QueueGraph) -> DataFrame:

@@ -6,7 +6,11 @@ import re
 
 from pyspark.sql import functions as F
 
+from lobbyrank.config import MatchConfig
 from lobbyrank.llm.components import connected_components, forest_roots
+from lobbyrank.operators.pairing import pair_queue
+
+from conftest import queue_frame
 
 
 def digits(df, capsys) -> int:
@@ -24,3 +28,10 @@ def test_estimates_stay_small_in_long_chains(spark, capsys):
     roots = forest_roots(chain)
     assert {r["root"] for r in roots.collect()} == {0}
     assert digits(roots, capsys) < 200
+
+
+def test_estimates_stay_small_while_pairing(spark, capsys):
+    rows = [(str(i % 3), str(25 * (i % 4)), str(500 * (i % 11))) for i in range(60)]
+    pairs = pair_queue(queue_frame(spark, rows), MatchConfig())
+    assert pairs.count() == 60
+    assert digits(pairs, capsys) < 200
