@@ -18,7 +18,7 @@ from lobbyrank.operators.graph import index_nodes
 from lobbyrank.operators.pairing import pair_queue
 from lobbyrank.operators.prepare import replicate_block
 from lobbyrank.operators.rounds import RoundStopped, fill_lobbies
-from lobbyrank.operators.text_rounds import last_lines, match_text_rounds
+from lobbyrank.operators.text_rounds import last_lines, match_text_rounds, read_round, round_buckets
 from lobbyrank.plans.walk_queries import match_quality_by_league
 
 from conftest import SIX_PLAYERS, brute_force_walk, queue_frame
@@ -127,6 +127,22 @@ def test_rounds_end_with_the_queue(spark, tmp_path):
     assert sorted((r["round"], r.player_id, r.is_head) for r in log.collect()) == [(1, 1, True), (2, 4, True)]
 
 
+def test_a_text_round_parses_its_queue_once(spark, tmp_path):
+    start = queue_frame(spark, with_gaps(QUEUES["strangers"]))
+    match_text_rounds(start, MatchConfig(), 1, str(tmp_path))
+    queue = read_round(spark, str(tmp_path), 0)
+    assert {r.priority: r.record for r in queue.collect()} == {
+        r.priority: ",".join(r[f] for f in RECORD_FIELDS) for r in start.collect()}
+    buckets = round_buckets(queue, MatchConfig())
+    assert buckets.count() == start.count() and all(f.endswith(".parquet") for f in buckets.inputFiles())
+
+
+def test_text_rounds_reject_repeated_priorities(spark, tmp_path):
+    start = queue_frame(spark, with_gaps(QUEUES["strangers"]))
+    with pytest.raises(ValueError, match="repeated"):
+        match_text_rounds(start.union(start), MatchConfig(), 1, str(tmp_path))
+
+
 def test_match_quality(spark, tmp_path):
     rows = with_gaps(QUEUES["mixed"] + [("8", "900", "99000")])
     queue_frame(spark, rows).write.parquet(os.path.join(tmp_path, "player_queue.parquet"))
