@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbyrank.llm.common import join_checked
-from lobbyrank.session import cut_lineage
+from lobbyrank.session import cut_lineage, store_step
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,8 @@ class UrlRule:
 
 RULES = (UrlRule("net", "/", "block"), UrlRule("example.net", "/en/", "allow"),
          UrlRule("example.com", "/de/", "block"), UrlRule("org", "/fr/", "allow"))
-STEPS_AT_ONCE = 6  # before the plan is cut
+STEPS_AT_ONCE = 3  # before the plan is cut
+FEW_WAYS = 2_000_000  # ways over two links that are joined to longer links
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -76,22 +77,53 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float, unsettled: float
     that sum to 1 over a source, ``seeds`` (kind, host, seed) that sum to 1 over a kind.  Returns
     (kind, host, score).
 
-    Each step follows one more link.  What all later steps can add to a kind shrinks by ``damping`` with
-    each, so the number of steps follows from ``unsettled``, the most that may be missing from the sum of
-    its scores.  Hosts more links away from every seed have no row."""
-    first = seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("score"))
-    scores = first
-    # Both sides grow with the number of hosts, so neither is ever broadcast.
-    links = links.withColumnRenamed("src", "host").hint("merge")
-    for step in range(1, 1 + math.ceil(math.log(unsettled) / math.log(damping))):
-        moved = scores.join(links, ["kind", "host"]).select(
-            "kind", F.col("dst").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-        scores = first.union(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+    What arrives over one more link shrinks by ``damping``, so the number of links to follow results from
+    ``unsettled``, the most that may be missing from the sum of a kind's scores.  Hosts more links away
+    from every seed have no row.
+
+    While there are few ways over two links, they are joined to links twice as long.  The scores then hold
+    what arrives over twice as many links, and a few passes suffice.  In larger graphs the rest is followed
+    link by link."""
+    length = 1 + math.ceil(math.log(unsettled) / math.log(damping))
+    scores = store_step(seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("score")))
+    links = store_step(links.select("kind", F.col("src").alias("host"), "dst",
+                                    (damping * F.col("share")).alias("share")))
+
+    def moved(scores: DataFrame) -> DataFrame:
+        # Both sides grow with the number of hosts, so neither is ever broadcast.
+        return scores.join(links.hint("merge"), ["kind", "host"]).select(
+            "kind", F.col("dst").alias("host"), (F.col("score") * F.col("share")).alias("score"))
+
+    def added(scores: DataFrame, more: DataFrame) -> DataFrame:
+        return scores.union(more).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+
+    reached = 1
+    while reached < length and ways_over_two(links) <= FEW_WAYS:
+        scores = store_step(added(scores, moved(scores)))
+        reached *= 2
+        if reached < length:
+            onward = links.select("kind", F.col("host").alias("dst"), F.col("dst").alias("end"),
+                                  F.col("share").alias("next"))
+            links = store_step(links.join(onward.hint("merge"), ["kind", "dst"]).groupBy(
+                "kind", "host", F.col("end").alias("dst")).agg(F.sum(F.col("share") * F.col("next")).alias("share")))
+    first = scores
+    for step in range(1, math.ceil(length / reached)):
+        scores = added(first, moved(scores))
         if step % STEPS_AT_ONCE == 0:
-            scores = cut_lineage(scores)
+            scores = store_step(scores)
     return scores
 
 
+def ways_over_two(links: DataFrame) -> float:
+    """How many ways over two of the ``links`` (kind, host, dst) there are."""
+    ends = links.select("kind", F.explode(F.array(
+        F.struct("host", F.lit(1).alias("out"), F.lit(0).alias("into")),
+        F.struct(F.col("dst").alias("host"), F.lit(0).alias("out"), F.lit(1).alias("into")))).alias("end"))
+    counts = ends.groupBy("kind", "end.host").agg(F.sum("end.out").alias("out"), F.sum("end.into").alias("into"))
+    # Real numbers, as the product can pass what a long holds.
+    return counts.agg(F.sum(F.col("out").cast("double") * F.col("into"))).first()[0] or 0
+
+
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES,
                damping: float = 0.85, tolerance: float = 1.0) -> DataFrame:
     """Judge every row of ``pages`` (page_id, url, html).  Returns ``page_id``, ``host``, ``path``,

@@ -190,6 +190,30 @@ def test_trust_settles_on_long_chains(spark):
         assert r.distrust == pytest.approx(0.15 * 0.85 ** (31 - r.page_id), rel=1e-6)
 
 
+@pytest.mark.parametrize("few", [0, 200, link_trust.FEW_WAYS])
+def test_trust_spreads_in_few_jobs(spark, monkeypatch, few):
+    """Scores equal those of plain steps, whether links are joined to longer ones always, at first or never."""
+    monkeypatch.setattr(link_trust, "FEW_WAYS", few)
+    rng = random.Random(6)
+    shares = {(i, j): 1 / 3 for i in range(25) for j in rng.sample(range(30), 3)}
+    first = np.zeros(30)
+    first[[0, 7]] = 0.03, 0.12
+    matrix = np.zeros((30, 30))
+    for (i, j), share in shares.items():
+        matrix[j, i] = 0.85 * share
+    want = np.linalg.solve(np.eye(30) - matrix, first)
+    links = spark.createDataFrame([("allow", str(i), str(j), s) for (i, j), s in shares.items()],
+                                  "kind string, src string, dst string, share double")
+    seeds = spark.createDataFrame([("allow", "0", 0.2), ("allow", "7", 0.8)], "kind string, host string, seed double")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(f"trust-{few}", "")
+    got = {int(r.host): r.score for r in link_trust.spread(links, seeds, 0.85).collect()}
+    jobs = len(tracker.getJobIdsForGroup(f"trust-{few}"))
+    spark.sparkContext.setJobGroup("", "")
+    assert got == pytest.approx({i: x for i, x in enumerate(want) if x}, abs=1e-6)
+    assert few in (0, 200) or jobs < 120
+
+
 def test_nearest_vectors(spark):
     share_package(spark)
     rng = np.random.default_rng(0)
